@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import date_parts
 from strata.functions.numbers import parse_decimal
 from strata.functions.text import scrub, standardize_country, trim_spaces
 from strata.operators import quality
@@ -36,14 +37,17 @@ def silver_rows(bronze: DataFrame, run_ts: dt.datetime, file_path: Column | None
     df = bronze
     if file_path is not None:
         df = df.withColumn("file_path", file_path)
+    if not set(DATE_PARTITIONS) <= set(df.columns):
+        df = df.withColumns(date_parts("order_date"))
+    present = set(df.columns)
     typed = {
         "sales": parse_decimal("sales") if dict(df.dtypes).get("sales") == "string" else F.col("sales").cast("double"),
         "order_date": F.col("order_date").cast("date"),
         "ship_date": F.col("ship_date").cast("date"),
         "execution_datetime": F.lit(run_ts).cast("timestamp"),
         **{c: F.col(c).cast("int") for c in DATE_PARTITIONS},
-        "country": standardize_country("country"),
-        **{c: trim_spaces(c) for c in TRIMMED_COLUMNS if c in df.columns},
+        **({"country": standardize_country("country")} if "country" in present else {}),
+        **{c: trim_spaces(c) for c in TRIMMED_COLUMNS if c in present},
     }
     df = df.withColumns(typed)
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != "file_path"]

@@ -95,3 +95,53 @@ def order_arrival_spread(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("delivered_at").alias("last_delivered"),
     )
     return per_order.where(F.col("files") >= 2)
+
+
+# Reference results in DuckDB SQL over the same tables (views named as the tables).
+
+_REST = (
+    "order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, city, state, "
+    "postal_code, product_id, category, sub_category, product_name, sales, quantity, discount, channel"
+)
+
+
+def _asc(cols: str) -> str:
+    return ", ".join(f"{c.strip()} ASC NULLS LAST" for c in cols.split(","))
+
+
+ROW_AND_KEY_COUNTS_SQL = """
+SELECT delivery_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT row_id) AS BIGINT) AS distinct_keys
+FROM order_lines GROUP BY delivery_id
+"""
+
+DEDUP_COMPOSITE_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id, order_id ORDER BY {_asc(_REST + ", delivery_id")}) AS rn
+  FROM order_lines) WHERE rn = 1
+"""
+
+DEDUP_ORDERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY row_id ASC NULLS LAST, {_asc(_REST + ", delivery_id")}) AS rn
+  FROM order_lines) WHERE rn = 1
+"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT o.*, d.delivered_at AS execution_datetime,
+    row_number() OVER (PARTITION BY o.row_id ORDER BY d.delivered_at DESC NULLS LAST, o.delivery_id DESC NULLS LAST,
+                       {_asc("o.order_id, " + ", ".join("o." + c.strip() for c in _REST.split(",")))}) AS rn
+  FROM order_lines o JOIN deliveries d ON o.delivery_id = d.delivery_id) WHERE rn = 1
+"""
+
+NEWEST_FIRST_SQL = """
+SELECT CAST(rank() OVER (ORDER BY d.delivered_at DESC NULLS LAST, o.delivery_id DESC NULLS LAST,
+                              o.row_id ASC NULLS LAST) AS BIGINT) AS position,
+  d.delivered_at AS execution_datetime, o.delivery_id, o.row_id
+FROM order_lines o JOIN deliveries d ON o.delivery_id = d.delivery_id
+"""
+
+LINEAGE_STAMP_SQL = """
+SELECT o.*, d.file_name AS file_path, d.delivered_at AS execution_datetime
+FROM order_lines o JOIN deliveries d ON o.delivery_id = d.delivery_id
+"""

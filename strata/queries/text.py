@@ -74,3 +74,75 @@ def sales_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the webshop table missing a critical field, per column and kind of missing."""
     return missing_report(_order_lines(spark, data_dir), CRITICAL_COLUMNS)
+
+
+# Reference results in DuckDB SQL over the same tables (views named as the tables).
+
+TRIMMED_TEXT_SQL = """
+WITH v AS (
+  SELECT 'state' AS column_name, state AS raw FROM order_lines
+  UNION ALL SELECT 'city', city FROM order_lines
+  UNION ALL SELECT 'segment', segment FROM order_lines
+  UNION ALL SELECT 'category', category FROM order_lines
+  UNION ALL SELECT 'sub_category', sub_category FROM order_lines
+  UNION ALL SELECT 'product_name', product_name FROM order_lines)
+SELECT DISTINCT column_name, raw, trim(raw, ' ') AS trimmed FROM v WHERE raw IS NOT NULL
+"""
+
+STANDARD_COUNTRY_SQL = """
+SELECT DISTINCT country AS raw, upper(trim(country, ' ')) AS country
+FROM order_lines WHERE country IS NOT NULL
+"""
+
+SCRUBBED_TEXT_SQL = r"""
+SELECT DISTINCT product_name AS raw, regexp_replace(product_name, '[\n\r\t,]', ' ', 'g') AS scrubbed
+FROM order_lines WHERE product_name IS NOT NULL
+"""
+
+SPLIT_NAME_SQL = """
+SELECT DISTINCT customer_name,
+  trim(string_split(customer_name, ' ')[1], ' ') AS first_name,
+  trim(string_split(customer_name, ' ')[2], ' ') AS last_name
+FROM order_lines
+"""
+
+PARSED_DATES_SQL = """
+WITH t AS (SELECT order_date AS date_text FROM order_lines UNION SELECT ship_date FROM order_lines)
+SELECT date_text,
+  CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+       THEN CAST(try_strptime(date_text, '%d/%m/%Y') AS DATE) END AS parsed
+FROM t WHERE date_text IS NOT NULL
+"""
+
+DATE_PARTS_SQL = """
+WITH p AS (
+  SELECT CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(try_strptime(order_date, '%d/%m/%Y') AS DATE) END AS d
+  FROM order_lines)
+SELECT DISTINCT d AS order_date, CAST(year(d) AS INTEGER) AS order_year,
+  CAST(month(d) AS INTEGER) AS order_month, CAST(day(d) AS INTEGER) AS order_day
+FROM p WHERE d IS NOT NULL
+"""
+
+SALES_CAST_SQL = r"""
+WITH t AS (SELECT DISTINCT sales AS sales_text FROM order_lines WHERE sales IS NOT NULL),
+u AS (SELECT sales_text, regexp_replace(sales_text, '^\s+|\s+$', '', 'g') AS s FROM t)
+SELECT sales_text,
+  CASE WHEN regexp_full_match(s, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(s AS DOUBLE)
+       WHEN s = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS sales
+FROM u
+"""
+
+MISSING_VALUES_SQL = """
+WITH v AS (
+  SELECT 'order_id' AS column_name, order_id AS x FROM order_lines
+  UNION ALL SELECT 'customer_id', customer_id FROM order_lines
+  UNION ALL SELECT 'product_id', product_id FROM order_lines
+  UNION ALL SELECT 'sales', sales FROM order_lines),
+k AS (
+  SELECT column_name,
+    CASE WHEN x IS NULL THEN 'null' WHEN x = '' THEN 'empty' WHEN x = 'NaN' THEN 'nan' END AS missing_kind
+  FROM v)
+SELECT column_name, missing_kind, CAST(count(*) AS BIGINT) AS rows
+FROM k WHERE missing_kind IS NOT NULL GROUP BY column_name, missing_kind
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.names import HeaderClashError, snake_case_col
+from strata.schema import DATA_COLUMNS
 
 # Lines per chunk of the quote-parity prefix sum. It bounds the rows one
 # window partition holds, whatever the size of a file.
@@ -235,7 +236,9 @@ def read_store_files(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> D
     """
     parts = read_store_layouts(feed_lines, chunk_lines)
     if not parts:
-        raise ValueError("no store files to read")
+        # No store file in this set: an empty frame with the standard columns.
+        empty = ", ".join(f"`{c}` STRING" for c in DATA_COLUMNS) + ", delivery_id BIGINT, line_no INT"
+        return feed_lines.sparkSession.createDataFrame([], empty)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
