@@ -8,6 +8,7 @@ newest; so a load takes all pending files in one merge.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ from strata.sources import records as rec
 from strata.sources import store_csv
 from strata.sources.tables import Deliveries
 
-# Version of a record: its file's delivery time, then its delivery id.
-VERSION = [F.col("execution_datetime").desc_nulls_last(), F.col("delivery_id").desc_nulls_last()]
+
+def version() -> list:
+    """Version of a record, newest first: its file's delivery time, then its delivery id."""
+    return [F.col("execution_datetime").desc_nulls_last(), F.col("delivery_id").desc_nulls_last()]
 
 
 def file_widths(tables: Deliveries) -> DataFrame:
@@ -37,7 +40,7 @@ def bronze_rows(records: DataFrame) -> DataFrame:
     Among rows of the newest file, the least when compared column by column
     in table order, NULLs last.
     """
-    return latest_per_key(records, "row_id", VERSION).select(*LAYER_COLUMNS)
+    return latest_per_key(records, "row_id", version()).select(*LAYER_COLUMNS)
 
 
 def quality_report(tables: Deliveries, chunk_lines: int = store_csv.CHUNK_LINES) -> DataFrame:
@@ -45,7 +48,7 @@ def quality_report(tables: Deliveries, chunk_lines: int = store_csv.CHUNK_LINES)
     return quality.bronze_file_report(rec.prepared_records(tables, chunk_lines), file_widths(tables))
 
 
-def with_file_rank(deliveries: DataFrame) -> "callable":
+def with_file_rank(deliveries: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Give stored bronze rows the ``delivery_id`` of their file, to break delivery-time ties."""
     files = deliveries.select(F.col("file_name").alias("__file"), F.col("delivery_id"))
 
@@ -85,7 +88,7 @@ def ingest(
         records,
         bronze_path,
         key="row_id",
-        version=VERSION,
+        version=version(),
         partition_cols=DATE_PARTITIONS,
         stored_version=with_file_rank(tables.deliveries),
         helper_columns=["delivery_id"],

@@ -25,7 +25,9 @@ from strata.operators.sinks import read_layer_with_source
 from strata.operators.upsert import MergeResult, upsert
 from strata.schema import DATE_PARTITIONS, LAYER_COLUMNS, TRIMMED_COLUMNS
 
-VERSION = [F.col("execution_datetime").desc_nulls_last()]
+def version() -> list:
+    """Version of a silver row, newest first: the run that wrote it."""
+    return [F.col("execution_datetime").desc_nulls_last()]
 
 
 def silver_rows(bronze: DataFrame, run_ts: dt.datetime, file_path: Column | None = None) -> DataFrame:
@@ -83,5 +85,5 @@ def refresh(
     report = quality.silver_report(rows)
     if report_path is not None:
         report.write.mode("overwrite").parquet(report_path)
-    merge = upsert(spark, rows, silver_path, key="row_id", version=VERSION, partition_cols=DATE_PARTITIONS)
+    merge = upsert(spark, rows, silver_path, key="row_id", version=version(), partition_cols=DATE_PARTITIONS)
     return SilverLoad(rows=rows, report=report, merge=merge)

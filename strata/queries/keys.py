@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import dedup
 from strata.operators.ordering import rank_positions
-from strata.plans.bronze import VERSION
+from strata.plans.bronze import version as bronze_version
 from strata.sources import records as rec
 from strata.sources.tables import Deliveries, load_deliveries, load_table
 
@@ -56,7 +56,7 @@ def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each row_id among webshop rows; the newest file wins."""
     rows = _stamped_webshop(spark, data_dir).drop("file_path")
-    return dedup.latest_per_key(rows, "row_id", VERSION)
+    return dedup.latest_per_key(rows, "row_id", bronze_version())
 
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
