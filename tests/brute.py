@@ -116,8 +116,12 @@ LAYER = DATA_COLUMNS + ["file_path", "execution_datetime", "order_year", "order_
 
 def bronze(data_dir: str) -> dict:
     """Newest version per row_id; ties inside a file broken by the least row in column order."""
+    return bronze_of(records(data_dir))
+
+
+def bronze_of(recs: list[dict]) -> dict:
     best = {}
-    for r in records(data_dir):
+    for r in recs:
         key = r["row_id"]
         rank = ((-r["execution_datetime"].timestamp(), -r["delivery_id"]), _nulls_last([r[c] for c in LAYER]))
         if key not in best or rank < best[key][0]:
@@ -165,3 +169,23 @@ def customer_counts(rows: list[dict], as_of: dt.date, windows=(30, 180, 365)) ->
         counts.append(sum(1 for o in orders if o is not None))
         out[g] = tuple(counts)
     return out
+
+
+def file_order(data_dir: str) -> list[int]:
+    files = table(data_dir, "deliveries")
+    return [f["delivery_id"] for f in sorted(files, key=lambda f: (f["delivered_at"], f["delivery_id"]))]
+
+
+def part(r):
+    return (r["order_year"], r["order_month"], r["order_day"])
+
+
+def replay(data_dir: str):
+    """Apply files one by one; yield (delivery_id, state before, file rows per row_id, state after)."""
+    recs = records(data_dir)
+    state: dict = {}
+    for k in file_order(data_dir):
+        mine = bronze_of([r for r in recs if r["delivery_id"] == k])
+        before = dict(state)
+        state.update(mine)
+        yield k, before, mine, dict(state)
