@@ -28,11 +28,14 @@ from strata.schema import DATA_COLUMNS
 CHUNK_LINES = 1 << 16
 
 # Dialect of the store files as Spark CSV options: RFC 4180 quoting with
-# doubled quotes, values kept exactly (no trimming), empty field is NULL.
+# doubled quotes, values kept exactly (no trimming). An empty unquoted field
+# is NULL and a quoted empty field is the empty string: the NULL marker is a
+# character that text fields never hold, so only unquoted empties map to it.
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
