@@ -38,6 +38,8 @@ def bronze_file_report(records: DataFrame, file_widths: DataFrame) -> DataFrame:
     * ``missing`` on each critical column: NULL, exactly empty or exactly ``NaN``;
     * ``columns``: the file's column count after the load adds lineage and partitions
       (from ``file_widths``: ``delivery_id``, ``columns``); always passes.
+
+    Every file of ``file_widths`` is reported; a file without records has no violations.
     """
     present = [c for c in CRITICAL_COLUMNS if c in records.columns]
     agg = records.groupBy("delivery_id").agg(
@@ -45,10 +47,16 @@ def bronze_file_report(records: DataFrame, file_widths: DataFrame) -> DataFrame:
         F.count_distinct("row_id").alias("ids"),
         *[F.count_if(is_missing_text(c)).alias(f"m_{c}") for c in present],
     )
-    agg = agg.withColumn("surplus", F.col("rows") - F.col("ids"))
+    files = file_widths.join(agg, "delivery_id", "left")
+    counts = files.select(
+        "delivery_id",
+        "columns",
+        (F.coalesce("rows", F.lit(0)) - F.coalesce("ids", F.lit(0))).alias("surplus"),
+        *[F.coalesce(f"m_{c}", F.lit(0)).alias(f"m_{c}") for c in present],
+    )
     checks = [("surplus_row_id", "row_id", "surplus")] + [("missing", c, f"m_{c}") for c in present]
-    rows = _report(agg, checks, ["delivery_id"])
-    widths = file_widths.join(agg.select("delivery_id"), "delivery_id", "left_semi").select(
+    rows = _report(counts, checks, ["delivery_id"])
+    widths = counts.select(
         "delivery_id",
         F.lit("columns").alias("check_name"),
         F.lit(None).cast("string").alias("column_name"),

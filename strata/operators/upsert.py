@@ -157,6 +157,7 @@ def upsert(
     partition_cols: Sequence[str],
     stored_version: Callable[[DataFrame], DataFrame] | None = None,
     helper_columns: Sequence[str] = (),
+    batch_unique: bool = False,
 ) -> MergeResult:
     """Merge ``batch`` into the table at ``path`` by ``key``; the newest whole row wins.
 
@@ -166,10 +167,11 @@ def upsert(
     ``helper_columns`` are dropped before writing. Stored rows without a batch
     key stay; nothing is deleted; a column only in the batch is NULL for other
     rows, and a stored column missing from the batch becomes NULL for replaced
-    rows. Merging the same batch again changes nothing.
+    rows. Merging the same batch again changes nothing. ``batch_unique`` says
+    the batch already holds one row per key, which saves ranking it.
     """
     pcols = list(partition_cols)
-    latest = latest_per_key(batch, key, version)
+    latest = batch if batch_unique else latest_per_key(batch, key, version)
     stored = read_existing(spark, path)
 
     if stored is None:
@@ -198,6 +200,7 @@ def upsert(
     emptied = [t for t in touched if t not in present]
     write_partitioned(merged, path, pcols, overwrite="dynamic")
     after = read_layer(spark, path)
-    skipped = remove_partitions(spark, path, after.schema, pcols, emptied)
+    skipped = remove_partitions(spark, path, after.schema, pcols, emptied) if emptied else []
     removed = [t for t in emptied if t not in skipped]
-    return MergeResult(table=read_layer(spark, path), first_load=False, touched=touched, emptied=removed)
+    table = read_layer(spark, path) if removed else after
+    return MergeResult(table=table, first_load=False, touched=touched, emptied=removed)

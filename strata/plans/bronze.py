@@ -18,6 +18,7 @@ from strata.operators import quality
 from strata.operators.dedup import latest_per_key
 from strata.operators.upsert import MergeResult, upsert
 from strata.schema import DATE_PARTITIONS, LAYER_COLUMNS
+from strata.session import scratch_dir
 from strata.sources import records as rec
 from strata.sources import store_csv
 from strata.sources.tables import Deliveries
@@ -71,13 +72,20 @@ def ingest(
     bronze_path: str,
     report_path: str | None = None,
     chunk_lines: int = store_csv.CHUNK_LINES,
+    without: tuple[str, ...] = (),
 ) -> BronzeLoad:
     """Load the delivered files in ``tables`` into the bronze table at ``bronze_path``.
 
     Writes the per-file quality report first (to ``report_path`` when given,
     replacing the rows of the same files), then merges all files as one batch.
+    ``without`` names data columns these files predate; they are not stored.
     """
-    records = rec.prepared_records(tables, chunk_lines)
+    parsed = rec.prepared_records(tables, chunk_lines).drop(*without)
+    # The records are staged once as Parquet in the shared checkpoint folder, so the
+    # report and the merge read them instead of parsing the store files twice.
+    stage = scratch_dir(spark, "bronze-stage")
+    parsed.write.parquet(stage)
+    records = spark.read.parquet(stage)
     report = quality.bronze_file_report(records, file_widths(tables))
     if report_path is not None:
         report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

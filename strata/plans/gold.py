@@ -60,6 +60,27 @@ class GoldBuild:
     sales_report: DataFrame
 
 
+def build_sales(
+    spark: SparkSession, silver_path: str, sales_path: str, run_ts: dt.datetime, report_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write the gold orders table from silver, replacing it; return it and its quality report."""
+    sales = sales_rows(read_layer(spark, silver_path), silver_path, run_ts)
+    report = quality.gold_report(sales, "gold_sales")
+    if report_path is not None:
+        report.write.mode("overwrite").parquet(report_path)
+    write_partitioned(sales, sales_path, DATE_PARTITIONS, overwrite="static")
+    return read_layer(spark, sales_path), report
+
+
+def build_customers(
+    spark: SparkSession, silver_path: str, customers_path: str, run_ts: dt.datetime, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Write the gold customer table from silver, replacing it; return it."""
+    cust = customer_rows(read_layer(spark, silver_path), silver_path, run_ts, as_of)
+    write_partitioned(cust, customers_path, ["segment"], overwrite="static")
+    return read_layer(spark, customers_path)
+
+
 def build(
     spark: SparkSession,
     silver_path: str,
@@ -71,12 +92,6 @@ def build(
 ) -> GoldBuild:
     """Write both gold tables from the silver table, replacing them entirely."""
     run_ts = run_ts or dt.datetime.now()
-    silver = read_layer(spark, silver_path)
-    sales = sales_rows(silver, silver_path, run_ts)
-    report = quality.gold_report(sales, "gold_sales")
-    if report_path is not None:
-        report.write.mode("overwrite").parquet(report_path)
-    write_partitioned(sales, sales_path, DATE_PARTITIONS, overwrite="static")
-    cust = customer_rows(silver, silver_path, run_ts, as_of)
-    write_partitioned(cust, customers_path, ["segment"], overwrite="static")
-    return GoldBuild(sales=read_layer(spark, sales_path), customers=read_layer(spark, customers_path), sales_report=report)
+    sales, report = build_sales(spark, silver_path, sales_path, run_ts, report_path)
+    customers = build_customers(spark, silver_path, customers_path, run_ts, as_of)
+    return GoldBuild(sales=sales, customers=customers, sales_report=report)

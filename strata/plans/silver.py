@@ -85,5 +85,8 @@ def refresh(
     report = quality.silver_report(rows)
     if report_path is not None:
         report.write.mode("overwrite").parquet(report_path)
-    merge = upsert(spark, rows, silver_path, key="row_id", version=version(), partition_cols=DATE_PARTITIONS)
+    # Bronze holds one row per row_id, so the batch needs no ranking of its own.
+    merge = upsert(
+        spark, rows, silver_path, key="row_id", version=version(), partition_cols=DATE_PARTITIONS, batch_unique=True
+    )
     return SilverLoad(rows=rows, report=report, merge=merge)

@@ -77,10 +77,15 @@ def approx_key_counts(spark: SparkSession, data_dir: str, lg_entries: int = 14)
     distinct ids are counted exactly; larger ones carry a relative standard
     error near ``1 / sqrt(2**lg_entries)``.
     """
-    recs = rec.raw_records(Deliveries.load(spark, data_dir)).select("row_id", "delivery_id")
+    tables = Deliveries.load(spark, data_dir)
+    recs = rec.raw_records(tables).select("row_id", "delivery_id")
     est = F.theta_sketch_estimate(F.theta_sketch_agg("row_id", lg_entries))
-    return recs.groupBy("delivery_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.coalesce(est, F.lit(0)).cast("bigint").alias("distinct_keys")
+    per_file = recs.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows"), est.alias("distinct_keys"))
+    files = tables.deliveries.select("delivery_id").join(per_file, "delivery_id", "left")
+    return files.select(
+        "delivery_id",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),
     )
 
 

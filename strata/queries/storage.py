@@ -69,25 +69,28 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.merge.table.select(*LAYER_COLUMNS)
 
 
-def _gold(spark: SparkSession, data_dir: str) -> gold.GoldBuild:
-    root = scratch_dir(spark, "gold")
+def _silver_for_gold(spark: SparkSession, data_dir: str, label: str) -> str:
+    root = scratch_dir(spark, label)
     tables = Deliveries.load(spark, data_dir)
     bronze.ingest(spark, tables, f"{root}/bronze")
     silver.refresh(spark, f"{root}/bronze", f"{root}/silver", DEFAULT_RUN_TS)
-    return gold.build(
-        spark, f"{root}/silver", f"{root}/gold_sales", f"{root}/gold_customers", DEFAULT_RUN_TS,
-        report_path=f"{root}/_reports/gold_sales",
-    )
+    return root
 
 
 def gold_sales_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze and silver, then write the gold orders table; return it."""
-    return _gold(spark, data_dir).sales.select(*ORDER_COLUMNS)
+    """Load bronze and silver, then write the gold orders table with its quality report; return it."""
+    root = _silver_for_gold(spark, data_dir, "gold-sales")
+    sales, _ = gold.build_sales(
+        spark, f"{root}/silver", f"{root}/gold_sales", DEFAULT_RUN_TS, f"{root}/_reports/gold_sales"
+    )
+    return sales.select(*ORDER_COLUMNS)
 
 
 def gold_customers_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze and silver, then write the gold customer table; return it."""
-    return _gold(spark, data_dir).customers.select(*CUSTOMER_GROUP, *CUSTOMER_COUNTS, "file_path", "execution_datetime")
+    root = _silver_for_gold(spark, data_dir, "gold-customers")
+    customers = gold.build_customers(spark, f"{root}/silver", f"{root}/gold_customers", DEFAULT_RUN_TS)
+    return customers.select(*CUSTOMER_GROUP, *CUSTOMER_COUNTS, "file_path", "execution_datetime")
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,10 +186,21 @@ def sink_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_counts(spark, path, ["segment"])
 
 
-def layer_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze into a folder and read it back as one table (column sets merged)."""
+def layer_read_back(spark: SparkSession, data_dir: str, channel_since: str = "2017-07-01") -> DataFrame:
+    """Load bronze in two steps, then read the folder back as one table.
+
+    Files delivered before ``channel_since`` predate the ``channel`` column and
+    are loaded without it; the later files add it. The read merges the
+    column sets of all stored files and recovers the partition columns.
+    """
     root = scratch_dir(spark, "read-back")
-    bronze.ingest(spark, Deliveries.load(spark, data_dir), f"{root}/bronze")
+    tables = Deliveries.load(spark, data_dir)
+    early = tables.deliveries.where(F.col("delivered_at") < F.lit(channel_since).cast("timestamp"))
+    late = tables.deliveries.join(early.select("delivery_id"), "delivery_id", "left_anti")
+    if early.limit(1).count():
+        bronze.ingest(spark, tables.only(early), f"{root}/bronze", without=("channel",))
+    if late.limit(1).count():
+        bronze.ingest(spark, tables.only(late), f"{root}/bronze")
     return read_layer(spark, f"{root}/bronze").select(*LAYER_COLUMNS)
 
 
