@@ -42,19 +42,32 @@ from strata.operators.sinks import read_layer, write_partitioned
 
 _SRC = "__stored"
 _KEY = "__key"
-_PKEY = "__pkey"
 _SEP = "\u0001"
 _NULL = "\u0000"
 
 
 @dataclass
 class MergeResult:
-    """Outcome of a merge: the table read afresh, and the partitions it rewrote or removed."""
+    """Outcome of a merge: the partitions it rewrote or removed, and the table read afresh.
 
-    table: DataFrame
+    The table is read only when ``table`` is first used: reading merges the
+    schemas of all stored files, which callers that only merge can skip.
+    """
+
+    spark: SparkSession
+    path: str
     first_load: bool
     touched: list[tuple] = field(default_factory=list)
     emptied: list[tuple] = field(default_factory=list)
+    empty: DataFrame | None = None
+    _table: DataFrame | None = field(default=None, repr=False)
+
+    @property
+    def table(self) -> DataFrame:
+        if self._table is None:
+            stored = read_existing(self.spark, self.path)
+            self._table = stored if stored is not None else self.empty
+        return self._table
 
 
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -177,8 +190,7 @@ def upsert(
     if stored is None:
         out = latest.drop(*helper_columns)
         write_partitioned(out, path, pcols, overwrite="dynamic", mode="append")
-        fresh = read_existing(spark, path)
-        return MergeResult(table=fresh if fresh is not None else out.limit(0), first_load=True)
+        return MergeResult(spark, path, first_load=True, empty=out.limit(0))
 
     latest = align_to(latest, stored.schema)
     keys = latest.select(F.col(key).alias(_KEY))
@@ -186,7 +198,7 @@ def upsert(
     touched_df = latest.select(*pcols).unionByName(moved.select(*pcols)).distinct()
     touched = [tuple(r) for r in touched_df.collect()]
     if not touched:
-        return MergeResult(table=stored, first_load=False)
+        return MergeResult(spark, path, first_load=False, _table=stored)
 
     wanted = [_partition_key_text(t) for t in touched]
     old = stored.where(_partition_key(pcols).isin(wanted))
@@ -199,8 +211,7 @@ def upsert(
     present = {tuple(r) for r in merged.select(*pcols).distinct().collect()}
     emptied = [t for t in touched if t not in present]
     write_partitioned(merged, path, pcols, overwrite="dynamic")
-    after = read_layer(spark, path)
-    skipped = remove_partitions(spark, path, after.schema, pcols, emptied) if emptied else []
+    # The merged rows carry every stored column plus the batch's new ones.
+    skipped = remove_partitions(spark, path, merged.schema, pcols, emptied) if emptied else []
     removed = [t for t in emptied if t not in skipped]
-    table = read_layer(spark, path) if removed else after
-    return MergeResult(table=table, first_load=False, touched=touched, emptied=removed)
+    return MergeResult(spark, path, first_load=False, touched=touched, emptied=removed)

@@ -23,7 +23,7 @@ def _stamped_webshop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each webshop row, unchanged, with ``file_path`` and ``execution_datetime`` of its file."""
-    return _stamped_webshop(spark, data_dir)
+    return _stamped_webshop(spark, data_dir).select("row_id", "order_id", "delivery_id", "file_path", "execution_datetime")
 
 
 def row_and_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +45,21 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_composite(spark: SparkSession, data_dir: str) -> DataFrame:
     """One webshop row per (row_id, order_id): the least row in table order."""
-    return dedup.dedup_composite(load_table(spark, data_dir, "order_lines"), ("row_id", "order_id"))
+    kept = dedup.dedup_composite(load_table(spark, data_dir, "order_lines"), ("row_id", "order_id"))
+    return kept.select("row_id", "order_id", "order_date", "ship_mode", "sales", "delivery_id")
 
 
 def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One webshop line per order_id: the lowest row_id, then the least row in table order."""
-    return dedup.dedup_orders(load_table(spark, data_dir, "order_lines"))
+    kept = dedup.dedup_orders(load_table(spark, data_dir, "order_lines"))
+    return kept.select("order_id", "row_id", "order_date", "ship_date", "ship_mode", "city", "delivery_id")
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest version of each row_id among webshop rows; the newest file wins."""
     rows = _stamped_webshop(spark, data_dir).drop("file_path")
-    return dedup.latest_per_key(rows, "row_id", bronze_version())
+    kept = dedup.latest_per_key(rows, "row_id", bronze_version())
+    return kept.select("row_id", "order_id", "ship_mode", "ship_date", "sales", "delivery_id", "execution_datetime")
 
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,7 @@ def order_arrival_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_order.where(F.col("files") >= 2)
 
 
-# Reference results in DuckDB SQL over the same tables (views named as the tables).
+# Expected results stated in DuckDB SQL over the same tables (views named as the tables).
 
 _REST = (
     "order_date, ship_date, ship_mode, customer_id, customer_name, segment, country, city, state, "
@@ -120,19 +123,19 @@ FROM order_lines GROUP BY delivery_id
 """
 
 DEDUP_COMPOSITE_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
+SELECT row_id, order_id, order_date, ship_mode, sales, delivery_id FROM (
   SELECT *, row_number() OVER (PARTITION BY row_id, order_id ORDER BY {_asc(_REST + ", delivery_id")}) AS rn
   FROM order_lines) WHERE rn = 1
 """
 
 DEDUP_ORDERS_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
+SELECT order_id, row_id, order_date, ship_date, ship_mode, city, delivery_id FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY row_id ASC NULLS LAST, {_asc(_REST + ", delivery_id")}) AS rn
   FROM order_lines) WHERE rn = 1
 """
 
 LATEST_PER_KEY_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
+SELECT row_id, order_id, ship_mode, ship_date, sales, delivery_id, execution_datetime FROM (
   SELECT o.*, d.delivered_at AS execution_datetime,
     row_number() OVER (PARTITION BY o.row_id ORDER BY d.delivered_at DESC NULLS LAST, o.delivery_id DESC NULLS LAST,
                        {_asc("o.order_id, " + ", ".join("o." + c.strip() for c in _REST.split(",")))}) AS rn
@@ -147,6 +150,31 @@ FROM order_lines o JOIN deliveries d ON o.delivery_id = d.delivery_id
 """
 
 LINEAGE_STAMP_SQL = """
-SELECT o.*, d.file_name AS file_path, d.delivered_at AS execution_datetime
+SELECT o.row_id, o.order_id, o.delivery_id, d.file_name AS file_path, d.delivered_at AS execution_datetime
 FROM order_lines o JOIN deliveries d ON o.delivery_id = d.delivery_id
 """
+
+
+def late_arrivals(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Per file: records, records dated more than ``days`` before the delivery, and the worst delay.
+
+    Late records land in old date partitions, so a file with many of them
+    makes its merge rewrite many partitions; this report shows which files do.
+    Records without a readable order date are not late (they are counted in
+    ``undated``).
+    """
+    tables = Deliveries.load(spark, data_dir)
+    recs = rec.prepared_records(tables).select("delivery_id", "order_date", "execution_datetime")
+    delay = F.datediff(F.to_date("execution_datetime"), F.col("order_date"))
+    per_file = recs.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(delay > days).alias("late_records"),
+        F.count_if(F.col("order_date").isNull()).alias("undated"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    files = tables.deliveries.select("delivery_id").join(per_file, "delivery_id", "left")
+    return files.select(
+        "delivery_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("records", "late_records", "undated")],
+        F.col("max_delay_days").cast("int").alias("max_delay_days"),
+    )

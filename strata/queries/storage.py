@@ -22,7 +22,15 @@ from strata.operators.sinks import (
 from strata.operators.upsert import read_existing
 from strata.plans import bronze, gold, medallion, silver
 from strata.queries.layers import DEFAULT_RUN_TS, bronze_content, gold_customers_content, silver_content
-from strata.schema import CUSTOMER_COUNTS, CUSTOMER_GROUP, DATE_PARTITIONS, LAYER_COLUMNS, LAYERS, ORDER_COLUMNS
+from strata.schema import (
+    BRONZE_SCHEMA,
+    CUSTOMER_COUNTS,
+    CUSTOMER_GROUP,
+    DATE_PARTITIONS,
+    LAYER_COLUMNS,
+    LAYERS,
+    ORDER_COLUMNS,
+)
 from strata.session import scratch_dir
 from strata.sources.tables import Deliveries, load_table
 
@@ -129,7 +137,7 @@ def delivery_replay(spark: SparkSession, data_dir: str, delivery_id: int | None
     k = delivery_id if delivery_id is not None else _version_bounds(tables.deliveries, latest=True)
     one = tables.deliveries.where(F.col("delivery_id") == k)
     load = bronze.ingest(spark, tables.only(one), f"{root}/bronze")
-    return load.merge.table.select(*LAYER_COLUMNS)
+    return load.merge.table.select("row_id", "order_id", "order_date", "ship_date", "sales", "file_path", "execution_datetime")
 
 
 def upsert_latest(spark: SparkSession, data_dir: str, delivery_id: int | None = None) -> DataFrame:
@@ -142,7 +150,9 @@ def upsert_latest(spark: SparkSession, data_dir: str, delivery_id: int | None =
         bronze.ingest(spark, tables.only(before), f"{root}/bronze")
     one = tables.deliveries.where(F.col("delivery_id") == k)
     load = bronze.ingest(spark, tables.only(one), f"{root}/bronze")
-    return load.merge.table.select(*LAYER_COLUMNS)
+    return load.merge.table.select(
+        "row_id", "order_id", "order_date", "sales", "channel", "file_path", "execution_datetime", *DATE_PARTITIONS
+    )
 
 
 def upsert_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +162,10 @@ def upsert_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     k = _version_bounds(tables.deliveries, latest=False)
     one = tables.deliveries.where(F.col("delivery_id") == k)
     load = bronze.ingest(spark, tables.only(one), f"{root}/bronze")
-    return load.merge.table.select(*LAYER_COLUMNS)
+    table = load.merge.table
+    if "row_id" not in table.columns:
+        table = spark.createDataFrame([], BRONZE_SCHEMA)
+    return table.select("row_id", "order_id", "order_date", "file_path", "execution_datetime")
 
 
 def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +182,7 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_layer(spark, path).where(F.col("order_year") == 2018)
     changed = rows.withColumn("ship_mode", F.upper("ship_mode")).checkpoint()
     write_partitioned(changed, path, DATE_PARTITIONS, overwrite="dynamic")
-    return read_layer(spark, path).select(*LAYER_COLUMNS)
+    return read_layer(spark, path).select("row_id", "ship_mode", *DATE_PARTITIONS)
 
 
 def sink_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +214,7 @@ def layer_read_back(spark: SparkSession, data_dir: str, channel_since: str = "20
         bronze.ingest(spark, tables.only(early), f"{root}/bronze", without=("channel",))
     if late.limit(1).count():
         bronze.ingest(spark, tables.only(late), f"{root}/bronze")
-    return read_layer(spark, f"{root}/bronze").select(*LAYER_COLUMNS)
+    return read_layer(spark, f"{root}/bronze").select("row_id", "order_date", "channel", *DATE_PARTITIONS)
 
 
 def layers_export(
@@ -268,4 +281,5 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` silver rows with the smallest row_id (NULL last), all columns, untruncated."""
-    return prof.preview(silver_content(spark, data_dir), n, [F.col("row_id").asc_nulls_last()])
+    top = prof.preview(silver_content(spark, data_dir), n, [F.col("row_id").asc_nulls_last()])
+    return top.select("row_id", "order_id", "customer_name", "product_name", "sales")

@@ -72,7 +72,7 @@ def webshop_read_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference result in DuckDB SQL over the same tables (views named as the tables).
+# Expected result stated in DuckDB SQL over the same tables (views named as the tables).
 WEBSHOP_FILES_SQL = """
 SELECT d.delivery_id, d.file_name, CAST(coalesce(c.n, 0) AS BIGINT) AS rows, true AS valid
 FROM deliveries d LEFT JOIN (SELECT delivery_id, count(*) AS n FROM order_lines GROUP BY delivery_id) c

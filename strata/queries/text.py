@@ -76,7 +76,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_report(_order_lines(spark, data_dir), CRITICAL_COLUMNS)
 
 
-# Reference results in DuckDB SQL over the same tables (views named as the tables).
+# Expected results stated in DuckDB SQL over the same tables (views named as the tables).
 
 TRIMMED_TEXT_SQL = """
 WITH v AS (

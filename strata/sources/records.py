@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import date_parts, parse_day_first
-from strata.schema import BRONZE_SCHEMA, DATA_COLUMNS, DATE_PARTITIONS, WEBSHOP_SCHEMA
+from strata.schema import BRONZE_SCHEMA, DATA_COLUMNS, WEBSHOP_SCHEMA
 from strata.sources import store_csv
 from strata.sources.tables import Deliveries
 
@@ -99,7 +99,6 @@ def file_columns(tables: Deliveries) -> DataFrame:
 
 
 __all__ = [
-    "DATE_PARTITIONS",
     "LOAD_COLUMNS",
     "file_columns",
     "prepare",

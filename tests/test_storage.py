@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 import brute
@@ -254,4 +253,17 @@ def test_inspection(spark, data):
 def test_not_a_python_udf_anywhere(spark, data):
     plan = layers.gold_customers_counts(spark, data)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert PythonException is not None
+
+
+def test_late_arrivals(spark, data):
+    from strata.queries import keys
+
+    got = {r["delivery_id"]: r for r in keys.late_arrivals(spark, data, days=3).collect()}
+    recs = brute.records(data)
+    for k, r in got.items():
+        mine = [x for x in recs if x["delivery_id"] == k]
+        delays = [(x["execution_datetime"].date() - x["order_date"]).days for x in mine if x["order_date"]]
+        assert r["records"] == len(mine)
+        assert r["late_records"] == sum(1 for d in delays if d > 3)
+        assert r["undated"] == sum(1 for x in mine if x["order_date"] is None)
+        assert r["max_delay_days"] == (max(delays) if delays else None)
