@@ -97,3 +97,18 @@ def test_window_boundaries(spark):
 
     r = order_counts(df).collect()
     assert [(x["orders_last_month"], x["orders_last_6_months"], x["orders_last_12_months"], x["orders_all_time"]) for x in r] == [(2, 4, 6, 8)]
+
+
+def test_approx_key_counts_exact_for_small_files(spark, folder):
+    from strata.queries import keys
+
+    approx = {r["delivery_id"]: (r["rows"], r["distinct_keys"]) for r in keys.approx_key_counts(spark, folder).collect()}
+    recs = brute.records(folder)
+    for k, (rows, distinct) in approx.items():
+        mine = [r for r in recs if r["delivery_id"] == k]
+        exact = len({r["row_id"] for r in mine if r["row_id"] is not None})
+        assert rows == len(mine)
+        if exact < 1000:
+            assert distinct == exact
+        else:
+            assert abs(distinct - exact) <= 0.05 * exact
