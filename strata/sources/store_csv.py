@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.names import HeaderClashError, snake_case_col
 from strata.schema import DATA_COLUMNS
+from strata.session import scratch_dir
 
 # Lines per chunk of the quote-parity prefix sum. It bounds the rows one
 # window partition holds, whatever the size of a file.
@@ -212,13 +213,26 @@ def parse_layout(recs: DataFrame, names: list[str]) -> DataFrame:
     return parsed.select(*[F.col("r").getField(n).alias(n) for n in names], "delivery_id", "line_no")
 
 
+def staged_records(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """The assembled records, written once as Parquet in the shared checkpoint folder.
+
+    Every header layout is parsed from this one copy, so the record assembly
+    (several shuffles) runs once however many layouts there are, and a lost
+    executor recomputes from the stored copy.
+    """
+    spark = feed_lines.sparkSession
+    path = scratch_dir(spark, "store-records")
+    records(feed_lines, chunk_lines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_store_layouts(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> list[DataFrame]:
     """One parsed frame per header layout, each with its own columns.
 
     A layout whose header names collide or vanish after normalization raises
     ``HeaderClashError``: its columns cannot be told apart.
     """
-    recs = records(feed_lines, chunk_lines)
+    recs = staged_records(feed_lines, chunk_lines)
     out = []
     for names in layouts(feed_lines):
         dup = sorted({n for n in names if names.count(n) > 1})
