@@ -124,9 +124,11 @@ class Weights:
         self.tag = min(0.2, max(0.02, math.log(max(1.01, density[0] / density[1])) / 20))
 
     def word(self, kinds: frozenset[str], marked: bool) -> float:
-        """From -2 to 2: what surrounds articles is below zero, and so is all outside of a marked article."""
+        """Up to 2; below zero for what surrounds articles and for all outside of a marked article.
+
+        Where the page marks its article, the marks are trusted: what else stands in it hardly ends the region."""
         if _around(kinds) or marked and not kinds & ARTICLE:
-            return -2.0
+            return -0.01 if marked else -0.5
         known = [self.kinds[k] for k in kinds if k in self.kinds]
         return min(2.0, max(0.5, 1 + sum(known) / max(1, len(known))))
 
@@ -138,7 +140,7 @@ def main_text(page: str | None, weights: Weights) -> str:
     scores = [weights.word(run.kinds, marked) for run in found]
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for i, (run, score) in enumerate(zip(found, scores)):
-        total -= weights.tag * run.tags
+        total -= weights.tag * run.tags * (0.01 if marked else 1)
         if total <= 0:
             total, start = 0.0, i
         total += score * len(run.text.split())
