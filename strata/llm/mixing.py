@@ -50,16 +50,17 @@ def _cut(sizes: DataFrame, by: str) -> DataFrame:
     return over.groupBy("source").agg(first).select("source", "cut.*")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, key: str = "doc_id", source: str = "source", text: str = "text", hashed: Sequence[str] | None = None) -> DataFrame:
     """How often the mix takes each document, so that sources hold their targets of all words.
 
     Returns the key, ``size`` (words), ``source_size``, ``target`` and ``taken`` (words taken, repeats
     counted) and ``copies`` (0 to ``most``). Documents are taken whole, so a source can miss its
     target by up to half of the document at its threshold. A null text has no words; null is a source
-    of its own. Rows that share key and text also share their fate.
+    of its own. Documents are told apart by the columns ``hashed``, by default key and text; rows that
+    are equal in them share their fate.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(f"[^{SPACES}]+")), F.lit(0)).cast("long")
-    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(key, text).alias("hash"))
+    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(*(hashed or (key, text))).alias("hash"))
     rows = staged(rows.withColumn("bucket", F.shiftright("hash", _FINE_BITS)), "mix-sizes")
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)

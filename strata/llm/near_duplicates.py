@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from strata.llm.components import connected
+from strata.llm.hash_filter import hash_filter, passes
 from strata.llm.staging import staged
 from strata.llm.words import find_words, mixed, slices, small_batches, window_prints, word_prints
 
@@ -171,17 +172,13 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose shingle sets are similar enough, compared on their texts."""
     pairs = staged(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
-    # A filter of fixed size keeps most texts that are not needed from being shuffled; the join is exact.
-    bits = np.zeros(1 << 20, bool)
-    bits[[x.bit for x in needed.select(F.shiftrightunsigned("doc", 44).alias("bit")).distinct().toLocalIterator()]] = True
-    bits = np.packbits(bits)
+    # The filter keeps most texts that are not needed from being shuffled; the join is exact.
+    wanted = hash_filter(needed, F.col("doc"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(bits).astype(bool)
         for batch in small_batches(batches, "text"):
             prints = np.array([_set_print(x) if len(x) else 0 for x in shingle_sets(batch.column("text"))], np.int64)
-            keep = pa.array(wanted[prints.astype(np.uint64) >> np.uint64(44)])
-            yield pa.RecordBatch.from_arrays([pa.array(prints), batch.column("text")], ["doc", "text"]).filter(keep)
+            yield pa.RecordBatch.from_arrays([pa.array(prints), batch.column("text")], ["doc", "text"]).filter(pa.array(passes(wanted, prints)))
 
     found = docs.select("text").mapInArrow(texts, "doc long, text string").dropDuplicates(["doc"])
     found = staged(found.join(needed, "doc", "left_semi"), "candidate-texts")
