@@ -8,9 +8,10 @@ shingles, as far as the estimated cost of their candidates falls.
 
 Sets are known by a fingerprint, so equal sets are one node however many
 documents hold them. In a group of near copies all pairs would meet, so each
-document is first compared with the one candidate that it shares most with; only
-pairs that this leaves in different components are joined in full. Candidates are
-compared exactly.
+document is first compared with the nearest of a few hubs; only pairs that this
+leaves in different components are joined in full. Parities of the shingles'
+hash buckets tell most candidates apart that differ too much; the rest are
+compared exactly, on their texts.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from strata.llm.words import find_words, mixed, slices, small_batches, window_pr
 WIDTH, PERCENT = 5, 75
 #: Shingles that a prefix may have to share, and the cost of comparing a candidate against that of finding it.
 MOST_SHARED, COMPARISON = 8, 20
+#: Hubs of a group of similar sets, and rounds in which documents are compared with hubs only.
+HUBS, HUB_ROUNDS = 16, 3
 #: Shingle frequencies are counted in this many hash buckets.
 _BUCKET_BITS = 15
 #: Prefix shingles that one task groups at a time.
@@ -64,9 +67,24 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """For about as many hash buckets as the set has shingles, whether an odd number of them falls in each."""
+    buckets = 1 << max(6, int(len(shingles)).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound for the number of shingles in one of two sets only, from their parities."""
+    (x, n), (y, m) = sorted(((int.from_bytes(v, "little"), len(v)) for v in (a, b)), key=lambda v: v[1])
+    while m > n:
+        m //= 2
+        y = y >> (8 * m) ^ y & ((1 << (8 * m)) - 1)
+    return (x ^ y).bit_count()
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """Per document its set's size and fingerprint, and in extra rows the number of shingles by hash ``bucket``."""
-    schema = T.StructType().add("key", docs.schema["key"].dataType).add("n_shingles", "long").add("doc", "long").add("bucket", "integer")
+    """Per document its set's size, fingerprint and parities, and in extra rows the number of shingles by hash ``bucket``."""
+    schema = T.StructType().add("key", docs.schema["key"].dataType).add("n_shingles", "long").add("doc", "long").add("bucket", "integer").add("parities", "binary")
     arrow = to_arrow_schema(schema)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +93,9 @@ def _sets(docs: DataFrame) -> DataFrame:
             sets = shingle_sets(batch.column("text"))
             counts += np.bincount(_bucket(np.concatenate(sets)), minlength=len(counts))
             prints = [_set_print(x) if len(x) else None for x in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(map(len, sets), pa.int64()), pa.array(prints, pa.int64()), pa.nulls(len(sets), pa.int32())], schema=arrow)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(map(len, sets), pa.int64()), pa.array(prints, pa.int64()), pa.nulls(len(sets), pa.int32()), pa.array(map(parities, sets), pa.binary())], schema=arrow)
         full = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(full), arrow[0].type), pa.array(counts[full]), pa.nulls(len(full), pa.int64()), pa.array(full.astype(np.int32))], schema=arrow)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(full), arrow[0].type), pa.array(counts[full]), pa.nulls(len(full), pa.int64()), pa.array(full.astype(np.int32)), pa.nulls(len(full), pa.binary())], schema=arrow)
 
     return staged(docs.mapInArrow(summarize, schema), "shingle-sets")
 
@@ -147,30 +165,53 @@ def _sizes_fit(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
 
-def _first_candidates(postings: DataFrame) -> DataFrame:
-    """For each set the one that it shares most prefix shingles with, among a few hubs per group of similar sets."""
-    hub = F.min(F.struct(F.xxhash64("doc", F.pmod("token", F.lit(3))).alias("order"), F.col("doc").alias("hub"), F.col("size").alias("hub_size"))).alias("hub")
-    hubs = postings.groupBy("token").agg(hub).select("token", "hub.hub", "hub.hub_size")
-    met = postings.join(hubs, "token").where((F.col("doc") != F.col("hub")) & _sizes_fit("size", "hub_size"))
-    shared = met.groupBy("doc", "hub").count()
-    return shared.groupBy("doc").agg(F.max(F.struct("count", "hub")).alias("best")).select(F.col("doc").alias("a"), F.col("best.hub").alias("b"))
+def _near_enough(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that may be similar by their sets' parities, with their least ``distance`` as a share of both sizes."""
+
+    @F.pandas_udf("double")
+    def distance(a: pd.Series, b: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(x, y) for x, y in zip(a, b)], dtype=float) / sizes
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("parities").alias(f"parities_{side}")), side)
+    sizes = F.col("n_a") + F.col("n_b")
+    most = 1 - 2 * F.ceil(PERCENT * sizes / (100 + PERCENT)) / sizes
+    return pairs.select("a", "b", most.alias("most"), distance("parities_a", "parities_b", sizes).alias("distance")).where("distance <= most + 1e-9").drop("most")
+
+
+def _with_roots(postings: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return postings.withColumn("root", F.col("doc"))
+    return postings.join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+
+
+def _hub_candidates(postings: DataFrame, roots: DataFrame | None, sets: DataFrame, number: int) -> DataFrame:
+    """For each set the nearest of the hubs that it shares prefix shingles with, outside of its component.
+
+    Each shingle has one hub, a set that holds it; similar sets have few hubs together, others in each round.
+    """
+    rows = _with_roots(postings, roots)
+    order = F.xxhash64("doc", F.pmod("token", F.lit(HUBS)), F.lit(number))
+    hub = F.min(F.struct(order.alias("order"), F.col("doc").alias("hub"), F.col("size").alias("hub_size"), F.col("root").alias("hub_root"))).alias("hub")
+    hubs = rows.groupBy("token").agg(hub).select("token", "hub.hub", "hub.hub_size", "hub.hub_root")
+    met = rows.join(hubs, "token").where((F.col("root") != F.col("hub_root")) & _sizes_fit("size", "hub_size"))
+    near = _near_enough(met.select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct(), sets)
+    return near.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b")
 
 
-def _other_candidates(postings: DataFrame, roots: DataFrame) -> DataFrame:
+def _other_candidates(postings: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of sets in different components that share as many prefix shingles as both prefixes ask for."""
-    roots = roots.withColumnRenamed("node", "doc")
-    rows = postings.join(roots, "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    rows = _with_roots(postings, roots)
     mixed_tokens = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
     rows = staged(rows.join(mixed_tokens, "token"), "open-shingles")
     other = rows.select("token", *[F.col(c).alias(f"other_{c}") for c in ("doc", "size", "shared", "root")])
     pairs = rows.join(other, "token").where((F.col("doc") < F.col("other_doc")) & (F.col("root") != F.col("other_root")) & _sizes_fit("size", "other_size"))
     met = pairs.groupBy("doc", "other_doc").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("shared", "other_shared")).alias("needed"))
-    return met.where("met >= needed").select(F.col("doc").alias("a"), F.col("other_doc").alias("b"))
+    return _near_enough(met.where("met >= needed").select(F.col("doc").alias("a"), F.col("other_doc").alias("b")), sets).select("a", "b")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose shingle sets are similar enough, compared on their texts."""
-    pairs = staged(pairs, "candidates")
     needed = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
     # The filter keeps most texts that are not needed from being shuffled; the join is exact.
     wanted = hash_filter(needed, F.col("doc"))
@@ -210,11 +251,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     for bucket, n in sets.where("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles")).collect():  # one row per hash bucket
         counts[bucket] = n
     postings = _postings(docs, counts)
-    links = _similar(_first_candidates(postings), docs)
-    roots = staged(connected(links), "first-components")
-    others = staged(_other_candidates(postings, roots), "other-candidates")
-    if not others.isEmpty():
-        roots = staged(connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(_similar(others, docs))), "components")
+    distinct = staged(sets.where("doc is not null").select("doc", "n_shingles", "parities").dropDuplicates(["doc"]), "distinct-sets")
+    roots = None
+    for number in range(HUB_ROUNDS + 1):
+        last = number == HUB_ROUNDS
+        found = staged(_other_candidates(postings, roots, distinct) if last else _hub_candidates(postings, roots, distinct, number), "candidates")
+        if roots is None or not found.isEmpty():
+            links = _similar(found, docs)
+            roots = staged(connected(links if roots is None else links.union(roots.select("node", "root"))), "components")
     rows = sets.where("bucket is null").join(roots.withColumnRenamed("node", "doc"), "doc", "left").withColumn("root", F.coalesce("root", "doc"))
     first = rows.where("root is not null").groupBy("root").agg(F.min("key").alias("first_key"))
     return rows.join(first, "root", "left").select(F.col("key").alias(key), "n_shingles", F.coalesce("first_key", "key").alias("component_id"))
