@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     # A source whose budget never runs out takes all of its documents once more; budgets are below the source's size, so it has none.
     chosen = with_source(with_source(rows, sources), staged(fine, "mix-cuts"), "left")
     extra = F.when((F.col("hash") < F.col("cut")) | ((F.col("hash") == F.col("cut")) & F.col("with_cut")), 1).otherwise(0)
-    copies = (F.col("whole") + extra).cast("int")
+    copies = F.least(F.col("whole") + extra, F.lit(most)).cast("int")
     return chosen.select(F.col("key").alias(key), "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
 
 

@@ -4,7 +4,7 @@ Which lengths go together is a linear program over the histogram of lengths: one
 variable per way to fill a sequence, one covering constraint per length. It is
 solved by multiplicative weights: lengths that are covered badly gain weight,
 and a knapsack over the weights finds the next filling. Rounding down leaves few
-pieces over, which are packed largest first. The program's size depends on the
+pieces over, which are packed by best fit. The program's size depends on the
 sequence length alone; the pieces are then dealt to their places in Spark.
 """
 
@@ -71,6 +71,20 @@ def _fractional(counts: np.ndarray, room: int, steps: int) -> dict[Filling, floa
     return used
 
 
+def _best_fit(left: np.ndarray, room: int) -> dict[int, int]:
+    """Fill a sequence from what is left: the largest piece first, then one or two that fill it up, if there are any."""
+    left, filling = left.copy(), {}
+    while room and left[: room + 1].any():
+        fits = left[: room + 1] > 0
+        pairs = np.flatnonzero(fits & fits[::-1])
+        pairs = pairs[(pairs * 2 != room) | (left[pairs] > 1)]
+        length = room if filling and fits[room] else int(pairs[-1]) if filling and len(pairs) else int(np.flatnonzero(fits)[-1])
+        filling[length] = filling.get(length, 0) + 1
+        left[length] -= 1
+        room -= length
+    return filling
+
+
 def plan_sequences(counts: np.ndarray, room: int, steps: int = 120) -> list[tuple[Filling, int]]:
     """Fillings and how many sequences use each; every one of ``counts[length]`` pieces gets one place."""
     left, plan = counts.astype(np.int64).copy(), []
@@ -90,12 +104,7 @@ def plan_sequences(counts: np.ndarray, room: int, steps: int = 120) -> list[tupl
         if int(left.sum()) > before * 0.7:
             break
     while left.any():
-        filling, free = {}, room
-        for length in np.flatnonzero(left)[::-1]:
-            n = min(int(left[length]), free // int(length))
-            if n:
-                filling[int(length)] = n
-                free -= n * int(length)
+        filling = _best_fit(left, room)
         use(tuple(filling.items()), min(int(left[length]) // n for length, n in filling.items()))
     return plan
 
