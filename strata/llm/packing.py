@@ -26,49 +26,57 @@ from strata.llm.staging import staged
 from strata.llm.tokens import WordTokenizer, tokenizer_json, with_end
 from strata.llm.words import small_batches
 
+#: How fast a length loses weight as it is covered.
+RATE = 8.0
+#: Fillings from the program are used if they are this full; the rest is packed by best fit.
+FULL = 0.9995
+
 Filling = tuple[tuple[int, int], ...]
 
 
-def _knapsack(lengths: np.ndarray, worth: np.ndarray, room: int) -> Filling:
-    """The (length, count) pairs of the most valuable multiset of lengths that fits into ``room``."""
-    best, last = np.zeros(room + 1), np.full(room + 1, -1)
+def _knapsack(lengths: np.ndarray, worth: np.ndarray, room: int) -> np.ndarray:
+    """For every size up to ``room`` the length that the most valuable multiset of that size ends with, or 0 for none."""
+    best, last = np.zeros(room + 1), np.zeros(room + 1, np.int64)
     reach = np.searchsorted(lengths, np.arange(room + 1), "right")
     for size in range(int(lengths[0]), room + 1):
         values = worth[: reach[size]] + best[size - lengths[: reach[size]]]
         k = int(values.argmax())
-        if values[k] > best[size - 1]:
-            best[size], last[size] = values[k], k
-        else:
-            best[size] = best[size - 1]
-    taken, size = {}, room
+        best[size] = max(values[k], best[size - 1])
+        last[size] = lengths[k] if values[k] > best[size - 1] else 0
+    return last
+
+
+def _filling(last: np.ndarray, first: int) -> Filling:
+    """The best way to fill a sequence that holds a piece of length ``first``."""
+    taken, size = {first: 1}, len(last) - 1 - first
     while size > 0:
-        if last[size] < 0:
-            size -= 1
-            continue
-        length = int(lengths[last[size]])
-        taken[length] = taken.get(length, 0) + 1
-        size -= length
+        length = int(last[size])
+        if length:
+            taken[length] = taken.get(length, 0) + 1
+        size -= length or 1
     return tuple(sorted(taken.items(), reverse=True))
 
 
 def _fractional(counts: np.ndarray, room: int, steps: int) -> dict[Filling, float]:
-    """Fillings with how often to use them, so that together they cover ``counts`` (by length) about once."""
+    """Fillings with how often to use them, so that together they cover ``counts`` (by length) evenly and at most once."""
     lengths = np.flatnonzero(counts)
     need = counts[lengths].astype(float)
-    place = {int(x): i for i, x in enumerate(lengths)}
+    place = np.zeros(room + 1, np.int64)
+    place[lengths] = np.arange(len(lengths))
     covered, used = np.zeros(len(lengths)), {}
-    # Twice the log of the number of constraints over the steps' size keeps the worst cover near the mean.
-    rate = 4 * np.log(len(lengths) + 1)
     for _ in range(steps):
-        weight = np.exp(-rate * (covered - covered.min()))
-        filling = _knapsack(lengths, weight / need, room)
-        at, n = [place[x] for x, _ in filling], np.array([k for _, k in filling])
-        times = float((need[at] / n).min()) / 4
-        covered[at] += times * n / need[at]
-        used[filling] = used.get(filling, 0.0) + times
-        if covered.min() >= 1:
-            break
-    return used
+        weight = np.exp(-RATE * (covered - covered.min()))
+        last = _knapsack(lengths, weight / need, room)
+        # One knapsack prices a filling for each length; those that are covered worst get theirs.
+        for i in np.argsort(covered, kind="stable")[: max(1, len(lengths) // 4)]:
+            filling = _filling(last, int(lengths[i]))
+            at, n = place[[x for x, _ in filling]], np.array([k for _, k in filling])
+            times = float((need[at] / n).min()) / 4
+            covered[at] += times * n / need[at]
+            used[filling] = used.get(filling, 0.0) + times
+    # Scaled so that no length is used more often than it occurs.
+    most = float(covered.max())
+    return {filling: times / most for filling, times in used.items()}
 
 
 def _best_fit(left: np.ndarray, room: int) -> dict[int, int]:
@@ -85,7 +93,7 @@ def _best_fit(left: np.ndarray, room: int) -> dict[int, int]:
     return filling
 
 
-def plan_sequences(counts: np.ndarray, room: int, steps: int = 120) -> list[tuple[Filling, int]]:
+def plan_sequences(counts: np.ndarray, room: int, steps: int = 60) -> list[tuple[Filling, int]]:
     """Fillings and how many sequences use each; every one of ``counts[length]`` pieces gets one place."""
     left, plan = counts.astype(np.int64).copy(), []
 
@@ -99,8 +107,9 @@ def plan_sequences(counts: np.ndarray, room: int, steps: int = 120) -> list[tupl
     while left.any():
         before = int(left.sum())
         fractional = _fractional(left, room, steps)
-        for filling, times in sorted(fractional.items(), key=lambda x: -sum(a * b for a, b in x[0])):
-            use(filling, min(int(times), *(int(left[length]) // n for length, n in filling)))
+        for filling, times in sorted(fractional.items(), key=lambda x: -x[1]):
+            if sum(length * n for length, n in filling) >= FULL * room:
+                use(filling, min(int(times), *(int(left[length]) // n for length, n in filling)))
         if int(left.sum()) > before * 0.7:
             break
     while left.any():
