@@ -7,7 +7,6 @@ from strata.functions.text import (
     first_name,
     is_missing_text,
     last_name,
-    missing_kind,
     scrub,
     standardize_country,
     trim_spaces,
@@ -19,7 +18,6 @@ __all__ = [
     "first_name",
     "is_missing_text",
     "last_name",
-    "missing_kind",
     "normalize_columns",
     "parse_day_first",
     "parse_decimal",

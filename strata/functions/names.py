@@ -14,32 +14,19 @@ from pyspark.sql import functions as F
 
 from strata.functions._util import as_col
 
-# The rule, as (pattern, replacement) steps applied in order, then lower-casing:
-# runs of characters outside ASCII letters and digits become one underscore;
-# an underscore goes between a lower-case letter or digit and a following capital;
-# runs of underscores collapse; underscores at either end are removed.
-NON_ALNUM = r"[^0-9a-zA-Z]+"
-CAMEL_BOUNDARY = r"([a-z0-9])([A-Z])"
-UNDERSCORE_RUN = r"_+"
-EDGE_UNDERSCORES = r"^_+|_+$"
+#: Where words of a header meet: any run of other characters than ASCII letters and digits,
+#: and the place before a capital that follows a lower-case letter or digit.
+WORD_BORDER = r"[^0-9A-Za-z]+|(?<=[0-9a-z])(?=[A-Z])"
 
 
 def snake_case(name: str) -> str:
     """``Row ID`` -> ``row_id``, ``orderDate`` -> ``order_date``, ``Sales ($)`` -> ``sales``."""
-    out = re.sub(NON_ALNUM, "_", name)
-    out = re.sub(CAMEL_BOUNDARY, r"\1_\2", out)
-    out = re.sub(UNDERSCORE_RUN, "_", out)
-    out = re.sub(EDGE_UNDERSCORES, "", out)
-    return out.lower()
+    return re.sub(WORD_BORDER, "_", name).strip("_").lower()
 
 
 def snake_case_col(c) -> Column:
     """The same rule as ``snake_case`` as a Spark expression over text."""
-    out = F.regexp_replace(as_col(c), NON_ALNUM, "_")
-    out = F.regexp_replace(out, CAMEL_BOUNDARY, "$1_$2")
-    out = F.regexp_replace(out, UNDERSCORE_RUN, "_")
-    out = F.regexp_replace(out, EDGE_UNDERSCORES, "")
-    return F.lower(out)
+    return F.lower(F.btrim(F.regexp_replace(as_col(c), WORD_BORDER, "_"), F.lit("_")))
 
 
 class HeaderClashError(ValueError):

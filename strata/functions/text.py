@@ -36,14 +36,18 @@ def _characters_with_long_upper() -> str:
 
 
 _LONG_UPPER = _characters_with_long_upper()
-# Private-use code points stand in for the shielded characters during ``upper``.
-_SHIELD = "".join(chr(0xE000 + i) for i in range(len(_LONG_UPPER)))
+# Their simple upper case: the title form where it is one character (ᾳ becomes ᾼ), else the character itself (ß).
+_SIMPLE_UPPER = "".join(c.title() if len(c.title()) == 1 else c for c in _LONG_UPPER)
 
 
 def upper_simple(c) -> Column:
     """Upper-case letter by letter (simple case mapping): ``ß`` stays ``ß``, ``ü`` becomes ``Ü``."""
-    shielded = F.translate(as_col(c), _LONG_UPPER, _SHIELD)
-    return F.translate(F.upper(shielded), _SHIELD, _LONG_UPPER)
+    text = as_col(c)
+    letters = F.transform(
+        F.split(text, ""),
+        lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(F.translate(x, _LONG_UPPER, _SIMPLE_UPPER)),
+    )
+    return F.when(F.length(F.upper(text)) == F.length(text), F.upper(text)).otherwise(F.array_join(letters, ""))
 
 
 def standardize_country(c) -> Column:
@@ -51,10 +55,6 @@ def standardize_country(c) -> Column:
     return upper_simple(trim_spaces(c))
 
 
-# Characters that break naive CSV tools: newline, carriage return, tab and comma.
-SCRUB_PATTERN = "[\n\r\t,]"
-
-
 def scrub(c) -> Column:
     """Replace each newline, carriage return, tab and comma with one space; nothing is collapsed."""
     return F.translate(as_col(c), "\n\r\t,", "    ")
@@ -83,13 +83,3 @@ def is_missing_text(c) -> Column:
     """True when a text value is NULL, exactly empty, or exactly ``NaN``; a blank is not missing."""
     col = as_col(c)
     return col.isNull() | (col == "") | (col == "NaN")
-
-
-def missing_kind(c) -> Column:
-    """``null``, ``empty`` or ``nan`` for a missing text value, else NULL."""
-    col = as_col(c)
-    return (
-        F.when(col.isNull(), F.lit("null"))
-        .when(col == "", F.lit("empty"))
-        .when(col == "NaN", F.lit("nan"))
-    )

@@ -9,8 +9,8 @@ The table is plain Parquet in folders per partition value. A merge:
    the number of partitions, not rows) is gathered on the driver;
 3. reads only the touched partitions (partition pruning), ranks them with the
    batch, newest version first and batch before stored on equal versions;
-4. materializes the result with ``checkpoint()``: the write then never reads
-   the files it replaces, and a lost executor recomputes from the checkpoint;
+4. stages the result as Parquet in the shared checkpoint folder: the write then
+   never reads the files it replaces;
 5. writes with dynamic partition overwrite, so untouched partitions stay;
 6. replaces partitions the merge emptied with no rows, through a static
    partition overwrite on a session-catalog table over the same folder.
@@ -19,15 +19,14 @@ A batch value that does not fit the stored column type raises during step 4,
 before anything is written; so does a corrupt stored file in a touched
 partition. The table is unchanged in both cases.
 
-The merge assumes one writer. It is not atomic: a failure between steps 5
-and 6 leaves an emptied partition in place, and replaying the batch repairs
-it. A failure inside Spark's commit of step 5 can lose a partition.
-A partition whose values are all NULL cannot be named in a static partition
-overwrite, so an emptied NULL partition stays (its rows are then out of date).
+The merge assumes one writer. A log beside the table notes the staged rows
+before step 5 and the end of the merge after step 6. The next merge completes
+one that was stopped in between, so no stored row is lost.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -39,6 +38,7 @@ from pyspark.sql import types as T
 
 from strata.operators.dedup import latest_per_key
 from strata.operators.sinks import read_layer, write_partitioned
+from strata.session import scratch_dir
 
 _SRC = "__stored"
 _KEY = "__key"
@@ -115,7 +115,7 @@ def _partition_key_text(values: tuple) -> str:
 def _spec(partition_cols: Sequence[str], values: tuple) -> str:
     parts = []
     for c, v in zip(partition_cols, values):
-        lit = str(v) if isinstance(v, int) else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+        lit = "null" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
         parts.append(f"`{c}` = {lit}")
     return ", ".join(parts)
 
@@ -126,22 +126,19 @@ def remove_partitions(
     schema: T.StructType,
     partition_cols: Sequence[str],
     partitions: Sequence[tuple],
-) -> list[tuple]:
+) -> None:
     """Replace each listed partition of the table at ``path`` with no rows.
 
     A session-catalog table is declared over the folder for the duration of
     the call; ``INSERT OVERWRITE ... PARTITION`` with an empty source makes
     Spark clear that partition. Dropping the declared table keeps the data.
-    Partitions with a NULL value are skipped and returned.
+    Partition columns are declared as text, which can name a NULL partition.
     """
-    skipped = [p for p in partitions if any(v is None for v in p)]
-    todo = [p for p in partitions if not any(v is None for v in p)]
-    if not todo:
-        return skipped
+    if not partitions:
+        return
     pset = set(partition_cols)
     data_fields = [f for f in schema.fields if f.name not in pset]
-    part_fields = [schema[c] for c in partition_cols]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields + part_fields)
+    ddl = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields] + [f"`{c}` STRING" for c in partition_cols])
     name = f"strata_merge_{uuid.uuid4().hex}"
     view = f"{name}_none"
     location = path.replace("'", "\\'")
@@ -151,14 +148,14 @@ def remove_partitions(
     )
     try:
         spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(view)
-        for values in todo:
+        for values in partitions:
             spec = _spec(partition_cols, values)
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
+            if None not in values:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
             spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.dropTempView(view)
-    return skipped
 
 
 def upsert(
@@ -185,6 +182,7 @@ def upsert(
     """
     pcols = list(partition_cols)
     latest = batch if batch_unique else latest_per_key(batch, key, version)
+    finish_merge(spark, path, pcols)
     stored = read_existing(spark, path)
 
     if stored is None:
@@ -206,12 +204,43 @@ def upsert(
         old = stored_version(old)
     both = old.withColumn(_SRC, F.lit(1)).unionByName(latest.withColumn(_SRC, F.lit(0)), allowMissingColumns=True)
     merged = latest_per_key(both, key, list(version) + [F.col(_SRC).asc()])
-    merged = merged.drop(_SRC, *helper_columns).checkpoint()
+    merged = merged.drop(_SRC, *helper_columns)
+    stage = scratch_dir(spark, "merge")
+    merged.write.parquet(stage)
+    merged = spark.read.schema(merged.schema).parquet(stage)
 
     present = {tuple(r) for r in merged.select(*pcols).distinct().collect()}
     emptied = [t for t in touched if t not in present]
-    write_partitioned(merged, path, pcols, overwrite="dynamic")
-    # The merged rows carry every stored column plus the batch's new ones.
-    skipped = remove_partitions(spark, path, merged.schema, pcols, emptied) if emptied else []
-    removed = [t for t in emptied if t not in skipped]
-    return MergeResult(spark, path, first_load=False, touched=touched, emptied=removed)
+    merge_id = uuid.uuid4().hex
+    _log_merge(spark, path, merge_id, stage, emptied)
+    _replace(spark, path, merged, pcols, emptied)
+    _log_merge(spark, path, merge_id, None, [])
+    return MergeResult(spark, path, first_load=False, touched=touched, emptied=emptied)
+
+
+def _replace(spark: SparkSession, path: str, merged: DataFrame, partition_cols: Sequence[str], emptied: Sequence[tuple]) -> None:
+    """Write the partitions of ``merged`` and clear those the merge emptied; doing it again changes nothing."""
+    write_partitioned(merged, path, partition_cols, overwrite="dynamic")
+    remove_partitions(spark, path, merged.schema, partition_cols, emptied)
+
+
+def _merge_log(path: str) -> str:
+    return f"{path.rstrip('/')}_merges"
+
+
+def _log_merge(spark: SparkSession, path: str, merge_id: str, stage: str | None, emptied: Sequence[tuple]) -> None:
+    """Note the start of a merge with its staged rows, or with no ``stage`` its end."""
+    row = (merge_id, stage, json.dumps([[None if v is None else str(v) for v in p] for p in emptied]))
+    spark.createDataFrame([row], "merge_id STRING, stage STRING, emptied STRING").coalesce(1).write.mode("append").parquet(_merge_log(path))
+
+
+def finish_merge(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> None:
+    """Complete a merge into ``path`` that was stopped while it replaced partitions, from its staged rows."""
+    log = read_existing(spark, _merge_log(path))
+    if log is None:
+        return
+    open_merges = log.groupBy("merge_id").agg(F.count(F.lit(1)).alias("n"), F.max("stage").alias("stage"), F.max("emptied").alias("emptied")).where("n = 1")
+    for merge in open_merges.collect():  # one writer: at most one
+        emptied = [tuple(p) for p in json.loads(merge.emptied)]
+        _replace(spark, path, spark.read.parquet(merge.stage), partition_cols, emptied)
+        _log_merge(spark, path, merge.merge_id, None, [])

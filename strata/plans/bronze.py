@@ -98,7 +98,7 @@ def ingest(
         key="row_id",
         version=version(),
         partition_cols=DATE_PARTITIONS,
-        stored_version=with_file_rank(tables.deliveries),
+        stored_version=with_file_rank(tables.known_files),
         helper_columns=["delivery_id"],
     )
     return BronzeLoad(report=report, merge=merge)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.operators import customers, quality
 from strata.operators.dedup import dedup_orders
 from strata.operators.sinks import read_layer, write_partitioned
+from strata.session import scratch_dir
 from strata.schema import CUSTOMER_COUNTS, CUSTOMER_GROUP, DATE_PARTITIONS, DEFAULT_AS_OF, DEFAULT_WINDOWS, ORDER_COLUMNS
 
 
@@ -75,10 +76,21 @@ def build_sales(
 def build_customers(
     spark: SparkSession, silver_path: str, customers_path: str, run_ts: dt.datetime, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write the gold customer table from silver, replacing it; return it."""
-    cust = customer_rows(read_layer(spark, silver_path), silver_path, run_ts, as_of)
-    write_partitioned(cust, customers_path, ["segment"], overwrite="static")
-    return read_layer(spark, customers_path)
+    """Write the gold customer table from silver, replacing it; return its rows.
+
+    The rows are staged first and returned from there: folders named by segment can't tell an
+    empty segment from a missing one.
+    """
+    return store_customers(spark, customer_rows(read_layer(spark, silver_path), silver_path, run_ts, as_of), customers_path)
+
+
+def store_customers(spark: SparkSession, rows: DataFrame, customers_path: str) -> DataFrame:
+    """Stage customer rows, write them partitioned by segment, and return the staged rows."""
+    stage = scratch_dir(spark, "gold-customers")
+    rows.write.parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
+    write_partitioned(staged, customers_path, ["segment"], overwrite="static")
+    return staged
 
 
 def build(

@@ -69,7 +69,8 @@ def customer_counts_point_in_time(spark: SparkSession, data_dir: str, year: int
     """
     _, versions = _versions(spark, data_dir)
     ends = month_ends(year)
-    cutoffs = [dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) for d in ends]
+    # As text: Spark reads it in the session's time zone, not in this process's.
+    cutoffs = [f"{d + dt.timedelta(days=1)} 00:00:00" for d in ends]
     live = history.live_at(versions, cutoffs, "cutoff").withColumn(
         "as_of", F.date_sub(F.col("cutoff").cast("date"), 1)
     )

@@ -34,17 +34,11 @@ from strata.schema import (
 from strata.session import scratch_dir
 from strata.sources.tables import Deliveries, load_table
 
-_BUILT: dict[tuple[str, str], str] = {}
-
 
 def built_layers(spark: SparkSession, data_dir: str) -> medallion.LayerPaths:
-    """The layered load of ``data_dir`` for this session, built on first use."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    root = _BUILT.get(key)
-    if root is None or read_existing(spark, f"{root}/gold_customers") is None:
-        root = scratch_dir(spark, "layers")
-        medallion.run(spark, Deliveries.load(spark, data_dir), root, DEFAULT_RUN_TS)
-        _BUILT[key] = root
+    """A fresh layered load of ``data_dir``."""
+    root = scratch_dir(spark, "layers")
+    medallion.run(spark, Deliveries.load(spark, data_dir), root, DEFAULT_RUN_TS)
     return medallion.LayerPaths(root)
 
 
@@ -251,10 +245,11 @@ def csv_export(spark: SparkSession, data_dir: str, delimiter: str = ",", single_
 def layer_inspect(
     spark: SparkSession, data_dir: str, layer: str = "silver", path: str | None = None, n: int = 50
 ) -> DataFrame:
-    """Open a layer by name or path and describe its columns, rows and column count."""
+    """Open a layer by name or path, print its first ``n`` rows in full, and describe its columns, rows and column count."""
     paths = built_layers(spark, data_dir)
     layers = {name: paths.table(name) for name in LAYERS}
     df = prof.load_dataset(spark, layer, path, layers)
+    prof.show_untruncated(df, n)
     return prof.profile(df)
 
 

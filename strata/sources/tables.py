@@ -21,11 +21,20 @@ def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The three delivery tables: the file list, webshop rows and store CSV lines."""
+    """The three delivery tables: the file list, webshop rows and store CSV lines.
+
+    ``all_files`` is the whole file list where the tables are restricted to some of it.
+    """
 
     deliveries: DataFrame
     order_lines: DataFrame
     feed_lines: DataFrame
+    all_files: DataFrame | None = None
+
+    @property
+    def known_files(self) -> DataFrame:
+        """Every delivered file, also those outside of this selection."""
+        return self.deliveries if self.all_files is None else self.all_files
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Deliveries":
@@ -46,4 +55,5 @@ class Deliveries:
             deliveries=self.deliveries.join(ids, "delivery_id", "left_semi"),
             order_lines=self.order_lines.join(ids, "delivery_id", "left_semi"),
             feed_lines=self.feed_lines.join(ids, "delivery_id", "left_semi"),
+            all_files=self.known_files,
         )

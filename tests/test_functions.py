@@ -80,7 +80,7 @@ def test_missing_text(spark):
 def test_country(spark):
     got = values(spark, [" united states ", "ESPAÑA", " türkiye", "straße", "\tcanada"], standardize_country)
     assert got == ["UNITED STATES", "ESPAÑA", "TÜRKIYE", "STRAßE", "\tCANADA"]
-    assert values(spark, ["ǆ", "ﬀ"], upper_simple) == ["Ǆ", "ﬀ"]
+    assert values(spark, ["ǆ", "ﬀ", "ᾳß", "\ue000ß", None], upper_simple) == ["Ǆ", "ﬀ", "ᾼß", "\ue000ß", None]
 
 
 def test_trim_then_scrub(spark):
