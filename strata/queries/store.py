@@ -36,22 +36,13 @@ def store_short_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store records of layouts without ``channel`` stacked by name with those that have it."""
-    parts = store_csv.read_store_layouts(load_table(spark, data_dir, "feed_lines"))
-    old = [p for p in parts if "channel" not in p.columns]
-    new = [p for p in parts if "channel" in p.columns]
-
-    def stack(frames):
-        out = frames[0]
-        for f in frames[1:]:
-            out = stack_by_name(out, f)
-        return out
-
-    if not old or not new:
-        out = stack(parts)
-    else:
-        out = stack_by_name(stack(old), stack(new))
-    if "channel" not in out.columns:
-        out = out.withColumn("channel", F.lit(None).cast("string"))
+    feed = load_table(spark, data_dir, "feed_lines")
+    has_channel = F.array_contains("names", "channel")
+    old, new = (
+        store_csv.read_store_files(feed.join(store_csv.headers(feed).where(which), "delivery_id", "left_semi"))
+        for which in (~has_channel, has_channel)
+    )
+    out = stack_by_name(old, new)
     return out.select("row_id", "order_id", "channel", "delivery_id")
 
 

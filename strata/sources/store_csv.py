@@ -11,8 +11,8 @@ doubled quotes and newlines). The text is never assembled per file. Instead:
    size is therefore spread over many tasks.
 2. Lines that open and close a record on their own (nearly all) pass through
    untouched. Only the lines of multi-line records are grouped, per record.
-3. Each header layout is parsed apart with ``from_csv`` and the layouts are
-   combined by column name.
+3. Every record is parsed once into fields by position; each column is then
+   taken from its place in the header of the record's own file.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.names import HeaderClashError, snake_case_col
 from strata.schema import DATA_COLUMNS
-from strata.session import scratch_dir
 
 # Lines per chunk of the quote-parity prefix sum. It bounds the rows one
 # window partition holds, whatever the size of a file.
@@ -57,20 +56,10 @@ def physical_lines(feed_lines: DataFrame) -> DataFrame:
 
 
 def headers(feed_lines: DataFrame) -> DataFrame:
-    """One row per file: ``delivery_id``, raw header ``fields`` and normalized ``names``.
-
-    ``layout`` is the normalized names joined by commas; files sharing it share
-    a header layout.
-    """
+    """One row per file: ``delivery_id``, raw header ``fields`` and normalized ``names``."""
     first = physical_lines(feed_lines.where(F.col("line_no") == 1))
     fields = F.split(F.col("line"), ",", -1)
-    names = F.transform(fields, snake_case_col)
-    return first.select(
-        "delivery_id",
-        fields.alias("fields"),
-        names.alias("names"),
-        F.array_join(names, ",").alias("layout"),
-    )
+    return first.select("delivery_id", fields.alias("fields"), F.transform(fields, snake_case_col).alias("names"))
 
 
 def header_fields(feed_lines: DataFrame) -> DataFrame:
@@ -105,73 +94,50 @@ def header_clashes(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def _marked_lines(feed_lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Physical lines with ``is_start`` / ``is_end`` record flags and the file's ``layout``."""
-    lines = physical_lines(feed_lines).withColumns(
-        {
-            "chunk": F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)),
-            "q": _quote_count(F.col("line")) % 2,
-        }
-    )
-    # Parity of the quotes in all earlier chunks of the file: one row per chunk.
-    per_chunk = lines.groupBy("delivery_id", "chunk").agg(F.sum("q").alias("chunk_q"))
-    earlier = Window.partitionBy("delivery_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(
-        "delivery_id",
-        "chunk",
-        (F.coalesce(F.sum("chunk_q").over(earlier), F.lit(0)) % 2).alias("carry"),
-    ).join(headers(feed_lines).select("delivery_id", "layout"), "delivery_id", "left")
+def records(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Logical CSV records: ``delivery_id``, ``line_no`` of the first line, the ``names`` of the file's header, ``text``.
 
+    The header record (line 1) is included; an empty record (such as the
+    trailing empty line of a file) is not. A file with a quote that is never
+    closed raises, because its records cannot be told apart.
+    """
     upto = (
         Window.partitionBy("delivery_id", "chunk")
         .orderBy("line_no")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    open_after = (F.col("carry") + F.sum("q").over(upto)) % 2
-    marked = lines.join(carry, ["delivery_id", "chunk"]).withColumn("open_after", open_after)
-    marked = marked.withColumns(
-        {
-            "is_end": F.col("open_after") == 0,
-            "is_start": ((F.col("open_after") + F.col("q")) % 2) == 0,
-        }
-    )
-    return marked.withColumn(
-        "start_in_chunk",
-        F.max(F.when(F.col("is_start"), F.col("line_no"))).over(upto),
-    )
-
-
-def records(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Logical CSV records: ``delivery_id``, ``line_no`` of the first line, ``layout``, ``text``.
-
-    The header record (line 1) is included; an empty record (such as the
-    trailing empty line of a file) is not.
-    """
-    marked = _marked_lines(feed_lines, chunk_lines)
-    single = marked.where(F.col("is_start") & F.col("is_end")).select(
-        "delivery_id", "line_no", "layout", F.col("line").alias("text")
-    )
-
-    pieces = marked.where(~(F.col("is_start") & F.col("is_end")))
-    # A continuation line whose record began in an earlier chunk takes the last
-    # record start of the earlier chunks (a prefix maximum over chunk rows).
-    last_start = marked.groupBy("delivery_id", "chunk").agg(
-        F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("chunk_last_start")
-    )
-    earlier = Window.partitionBy("delivery_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_start.select(
-        "delivery_id", "chunk", F.max("chunk_last_start").over(earlier).alias("carried_start")
-    )
-    pieces = pieces.join(carried, ["delivery_id", "chunk"], "left").withColumn(
-        "record_start", F.coalesce("start_in_chunk", "carried_start")
-    )
-    multi = pieces.groupBy("delivery_id", "record_start").agg(
-        F.first("layout").alias("layout"),
+    lines = physical_lines(feed_lines).withColumns(
+        {"chunk": F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)), "q": _quote_count(F.col("line")) % 2}
+    )
+    # Parity of the quotes before a line in its chunk. The line starts a record if the earlier chunks have the same.
+    lines = lines.withColumn("before", (F.sum("q").over(upto) - F.col("q")) % 2)
+    lines = lines.withColumns(
+        {f"start_{p}": F.max(F.when(F.col("before") == p, F.col("line_no"))).over(upto) for p in (0, 1)}
+    )
+
+    def start() -> Column:
+        return F.when(F.col("carry") == 0, F.col("start_0")).otherwise(F.col("start_1"))
+
+    # One row per chunk: what the earlier chunks of the file hand on to it.
+    of_file = Window.partitionBy("delivery_id")
+    earlier = of_file.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in delivery "), F.col("delivery_id").cast("string")))
+    chunks = lines.groupBy("delivery_id", "chunk").agg(*[F.sum("q").alias("q"), *[F.max(c).alias(c) for c in ("start_0", "start_1")]])
+    chunks = chunks.withColumns({"carry": F.coalesce(F.sum("q").over(earlier), F.lit(0)) % 2, "quotes": F.sum("q").over(of_file)})
+    chunks = chunks.withColumn("carry", F.when(F.col("quotes") % 2 == 1, unclosed).otherwise(F.col("carry")))
+    chunks = chunks.withColumn("carried_start", F.max(start()).over(earlier))
+    chunks = chunks.join(headers(feed_lines), "delivery_id").select("delivery_id", "chunk", "carry", "carried_start", "names")
+
+    marked = lines.join(chunks, ["delivery_id", "chunk"])
+    whole = (F.col("before") == F.col("carry")) & (F.col("q") == 0)
+    single = marked.where(whole).select("delivery_id", "line_no", "names", F.col("line").alias("text"))
+    multi = marked.where(~whole).groupBy("delivery_id", F.coalesce(start(), "carried_start").alias("line_no")).agg(
+        F.first("names").alias("names"),
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
     ).select(
         "delivery_id",
-        F.col("record_start").alias("line_no"),
-        "layout",
+        "line_no",
+        "names",
         F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("text"),
     )
     return single.unionByName(multi).where(F.col("text") != "")
@@ -186,89 +152,43 @@ def field_count(text) -> Column:
 def layouts(feed_lines: DataFrame) -> list[list[str]]:
     """Distinct header layouts as lists of normalized names.
 
-    The list is bounded by the number of distinct header lines, not by rows,
-    so it is gathered on the driver to build one parse per layout.
-    """
-    rows = headers(feed_lines).select("layout").distinct().collect()
-    return sorted(r["layout"].split(",") for r in rows if r["layout"] is not None)
-
-
-def _schema_ddl(names: list[str]) -> str:
-    return ", ".join(f"`{n}` STRING" for n in names)
-
-
-def parse_layout(recs: DataFrame, names: list[str]) -> DataFrame:
-    """Parse the data records of one header layout into string columns named by the header.
-
-    A record with too few fields gets NULL in the rest; an empty unquoted
-    field is NULL; values keep their spaces.
-    """
-    key = ",".join(names)
-    own = recs.where((F.col("layout") == key) & (F.col("line_no") > 1))
-    parsed = own.select(
-        "delivery_id",
-        "line_no",
-        F.from_csv(F.col("text"), _schema_ddl(names), CSV_OPTIONS).alias("r"),
-    )
-    return parsed.select(*[F.col("r").getField(n).alias(n) for n in names], "delivery_id", "line_no")
-
-
-def staged_records(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """The assembled records, written once as Parquet in the shared checkpoint folder.
-
-    Every header layout is parsed from this one copy, so the record assembly
-    (several shuffles) runs once however many layouts there are, and a lost
-    executor recomputes from the stored copy.
-    """
-    spark = feed_lines.sparkSession
-    path = scratch_dir(spark, "store-records")
-    records(feed_lines, chunk_lines).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def read_store_layouts(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> list[DataFrame]:
-    """One parsed frame per header layout, each with its own columns.
-
-    A layout whose header names collide or vanish after normalization raises
-    ``HeaderClashError``: its columns cannot be told apart.
+    The list is bounded by the number of distinct header lines, not by rows.
+    Names that collide or vanish after normalization raise ``HeaderClashError``
+    with the headers and a file that has them: its columns cannot be told apart.
     """
-    recs = staged_records(feed_lines, chunk_lines)
-    out = []
-    for names in layouts(feed_lines):
-        dup = sorted({n for n in names if names.count(n) > 1})
-        if dup or "" in names:
-            raise HeaderClashError(
-                f"store header layout {names!r} has repeated names {dup!r}"
-                + (" and an empty name" if "" in names else "")
-            )
-        out.append(parse_layout(recs, names))
-    return out
+    example = F.min(F.struct("delivery_id", "fields")).alias("example")
+    found = headers(feed_lines).groupBy("names").agg(example).collect()
+    for names, (delivery_id, fields) in found:
+        clashing = [f for f, n in zip(fields, names) if not n or names.count(n) > 1]
+        if clashing:
+            raise HeaderClashError(f"delivery {delivery_id}: headers {clashing!r} have an empty name or share one")
+    return sorted(names for names, _ in found)
 
 
 def read_store_files(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Every record of every store file, all values as text, layouts combined by name.
 
-    Columns a layout lacks are NULL for its rows. ``delivery_id`` and the
-    record's first ``line_no`` are kept.
+    Columns a layout lacks are NULL for its rows, and so are the last columns
+    of a record with too few fields. An empty unquoted field is NULL; values
+    keep their spaces. ``delivery_id`` and the record's first ``line_no`` are kept.
     """
-    parts = read_store_layouts(feed_lines, chunk_lines)
-    if not parts:
-        # No store file in this set: an empty frame with the standard columns.
-        empty = ", ".join(f"`{c}` STRING" for c in DATA_COLUMNS) + ", delivery_id BIGINT, line_no INT"
-        return feed_lines.sparkSession.createDataFrame([], empty)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    found = layouts(feed_lines) or [DATA_COLUMNS]
+    columns = dict.fromkeys(name for names in found for name in names)
+    width = max(map(len, found))
+    # Missing fields are made up for, so that shorter layouts parse as whole records.
+    text = F.concat("text", F.repeat(F.lit(","), width - F.size("names")))
+    row = F.from_csv(text, ", ".join(f"f{i} STRING" for i in range(width)), CSV_OPTIONS)
+    parsed = records(feed_lines, chunk_lines).where(F.col("line_no") > 1).select("delivery_id", "line_no", "names", row.alias("row"))
+    fields = parsed.select("delivery_id", "line_no", "names", F.array(*[F.col(f"row.f{i}") for i in range(width)]).alias("fields"))
+    place = {c: F.array_position("names", c).cast("int") - 1 for c in columns}
+    return fields.select(*[F.get("fields", place[c]).alias(c) for c in columns], "delivery_id", "line_no")
 
 
 def short_records(feed_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Records whose field count differs from their file's header field count."""
     recs = records(feed_lines, chunk_lines).where(F.col("line_no") > 1)
-    expected = headers(feed_lines).select("delivery_id", F.size("fields").alias("expected"))
-    counted = recs.select("delivery_id", "line_no", field_count("text").alias("fields"))
     return (
-        counted.join(expected, "delivery_id")
+        recs.select("delivery_id", "line_no", field_count("text").alias("fields"), F.size("names").alias("expected"))
         .where(F.col("fields") != F.col("expected"))
         .select(
             "delivery_id",
