@@ -1,9 +1,10 @@
 """Token ids of whole texts, with each distinct word tokenized once per worker.
 
 Byte-pair tokenizers cut a text before every run of white space that follows
-other characters, and never merge across such a cut. So a text's ids are those
-of its pieces (white space and the word behind it) one after the other, and the
-ids of a piece can be remembered.
+other characters, and between a letter or digit and the punctuation behind it.
+They never merge across such a cut. So a text's ids are those of its pieces
+(white space and the word behind it, or punctuation) one after the other, and
+the ids of a piece can be remembered.
 """
 
 from __future__ import annotations
@@ -17,7 +18,11 @@ from tokenizers import Tokenizer
 
 #: Unicode's White_Space characters.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECES = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
+#: ASCII punctuation, and the letters and digits after which it is cut off.
+MARKS, LETTERS = r"!-/:-@\[-`{-~", r"0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_PIECES = re.compile(f"[{WHITE}]*[^{WHITE}{MARKS}]++(?<=[{LETTERS}])(?=[{MARKS}])|[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
+#: A special token put between pieces, so that many are encoded as one text.
+_CUT = "\x00|\x00"
 
 
 class _Slots(dict):
@@ -38,7 +43,9 @@ class WordTokenizer:
     def __init__(self, tokenizer_json: str, memory: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker on every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        self.tokenizer.add_special_tokens([_CUT])
+        self.cut = self.tokenizer.token_to_id(_CUT)
         self.memory = memory
         self._forget()
 
@@ -47,15 +54,28 @@ class WordTokenizer:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
+    def _encode(self, pieces: list[str]) -> np.ndarray:
+        """The ids of all pieces, each followed by ``cut``."""
+        text = _CUT.join([*pieces, ""])
+        # Strings of special tokens in a text are ordinary text, so they can't be encoded beside real ones.
+        if self.special.search(text) or text.count("\x00") != 2 * len(pieces):
+            self.tokenizer.encode_special_tokens = True
+            found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            self.tokenizer.encode_special_tokens = False
+            return np.array([x for e in found for x in (*e.ids, self.cut)], np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
     def _learn(self) -> None:
         pieces, self.slots.new = self.slots.new, []
-        for i in range(0, len(pieces), 20_000):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + 20_000], add_special_tokens=False)]
-            ends = self.ends[-1] + np.cumsum([len(x) for x in found])
-            if ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), int(ends[-1])), np.uint32)])
-            self.ids[self.ends[-1] : ends[-1]] = [x for ids in found for x in ids]
-            self.ends = np.concatenate([self.ends, ends])
+        if not pieces:
+            return
+        found = np.concatenate([self._encode(pieces[i : i + 200]) for i in range(0, len(pieces), 200)])
+        cuts = np.flatnonzero(found == self.cut)
+        ends = self.ends[-1] + cuts - np.arange(len(cuts))
+        if ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), int(ends[-1])), np.uint32)])
+        self.ids[self.ends[-1] : ends[-1]] = np.delete(found, cuts)
+        self.ends = np.concatenate([self.ends, ends])
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text ends in them. None counts as empty."""
