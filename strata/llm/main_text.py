@@ -38,7 +38,14 @@ AROUND_NAMES = re.compile(
     r"nav(bar|igation)?|menu|breadcrumbs?|side-?bar|widgets?|header|masthead|footer|foot|comments?|commentlist|disqus|replies|reply|responses?|"
     r"discussion|related|recommended|share|sharing|social|subscribe|newsletter|signup|login|search|tags|pagination|pager|skip|complementary|contentinfo)$"
 )
+#: Words that such names are combined with, as in ``site-header`` or ``ad-box``. Names with other words, such as ``has-sidebar``, tell of a layout.
+PLACES = re.compile(
+    r"^(\d*|area|article|bar|block|bottom|box|button|buttons|col|column|container|content|entry|form|global|group|holder|icons?|inner|items?|left|links?|list|"
+    r"main|meta|outer|page|panel|posts?|primary|right|row|secondary|section|site|slot|text|title|top|unit|wp|wrap|wrapper|zone)$"
+)
 ARTICLE = frozenset(("article", "main"))
+#: Elements that hold the article, whatever their names say.
+WHOLE = frozenset(("html", "body", "main"))
 
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"
@@ -60,24 +67,64 @@ class Run(NamedTuple):
 def _kinds(tag: str, attributes: str) -> frozenset[str]:
     """What an element says about its text: its tag, and names of parts that surround articles."""
     kinds = {tag}
-    for match in _NAMES.finditer(attributes):
-        for name in re.split(r"\s+", (match[1] or match[2] or match[3] or "").lower()):
-            parts = {name, *re.split(r"[-_]+", name)}
-            kinds.update(f".{x}" for x in parts if AROUND_NAMES.match(x))
+    for match in _NAMES.finditer(attributes) if tag not in WHOLE else ():
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            parts = [x for x in re.split(r"[-_]+", name) if not PLACES.match(x)]
+            if AROUND_NAMES.match(name) or parts and all(map(AROUND_NAMES.match, parts)):
+                kinds.add(f".{name}")
     return frozenset(kinds)
 
 
-def runs(page: str) -> Iterator[Run]:
+class _Elements:
+    """The elements of a page in order, each with the one around it, its own kinds and the characters of text in it."""
+
+    def __init__(self) -> None:
+        self.parents, self.own, self.sizes = [0], [frozenset()], [0]
+
+    def add(self, parent: int, kinds: frozenset[str]) -> int:
+        self.parents.append(parent)
+        self.own.append(kinds)
+        self.sizes.append(0)
+        return len(self.own) - 1
+
+    def _around_article(self) -> set[int]:
+        """The elements that are or hold the article, so that they can't be what surrounds it.
+
+        These are the first ``article`` (later ones can be comments), and what holds ``main``, or half of the text and
+        the first ``article``, or nearly all text and a main heading."""
+        sizes, holds = self.sizes[:], [0] * len(self.own)
+        first = next((i for i, kinds in enumerate(self.own) if "article" in kinds), 0)
+        for i in range(len(self.own) - 1, 0, -1):
+            above = self.parents[i]
+            sizes[above] += sizes[i]
+            holds[above] |= holds[i] | 4 * ("main" in self.own[i]) | 2 * (i == first) | ("h1" in self.own[i])
+        return {first} | {i for i, x in enumerate(holds) if x & 4 or x & 2 and 2 * sizes[i] >= sizes[0] or x & 1 and 10 * sizes[i] >= 9 * sizes[0]}
+
+    def kinds(self) -> list[frozenset[str]]:
+        """The kinds of each element and all around it."""
+        wrappers = self._around_article() if any(map(_around, set(self.own))) else ()
+        found = [frozenset()]
+        for i in range(1, len(self.own)):
+            own, above = self.own[i], found[self.parents[i]]
+            if i in wrappers and _around(own):
+                own = frozenset(k for k in own if not _around((k,)))
+            found.append(above if own <= above else above | own)
+        return found
+
+
+def runs(page: str) -> list[Run]:
     """The texts of a page in order. Unclosed elements end with the element around them."""
-    stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    elements, found = _Elements(), []
+    stack: list[tuple[str, int]] = [("", 0)]
     at = block = tags = 0
     for match in _MARKUP.finditer(page):
         text = page[at : match.start()]
         if text and not text.isspace():
-            yield Run(text, stack[-1][1], block, tags)
+            found.append((text, stack[-1][1], block, tags))
+            elements.sizes[stack[-1][1]] += len(text)
             tags = 0
         elif text:
-            yield Run(" ", stack[-1][1], block, 0)
+            found.append((" ", stack[-1][1], block, 0))
         at = match.end()
         tag = (match["tag"] or "").lower()
         if not tag:
@@ -92,14 +139,17 @@ def runs(page: str) -> Iterator[Run]:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
                 stack.pop()
             if len(stack) < 500:
-                stack.append((tag, stack[-1][1] | _kinds(tag, match["rest"] or "")))
+                stack.append((tag, elements.add(stack[-1][1], _kinds(tag, match["rest"] or ""))))
         elif tag == "br":
-            yield Run(" ", stack[-1][1], block, 0)
+            found.append((" ", stack[-1][1], block, 0))
     if page[at:].strip():
-        yield Run(page[at:], stack[-1][1], block, tags)
+        found.append((page[at:], stack[-1][1], block, tags))
+        elements.sizes[stack[-1][1]] += len(page) - at
+    kinds = elements.kinds()
+    return [Run(text, kinds[element], *rest) for text, element, *rest in found]
 
 
-def _around(kinds: frozenset[str]) -> bool:
+def _around(kinds: Iterable[str]) -> bool:
     return any(k[0] == "." or k in AROUND for k in kinds)
 
 
@@ -135,7 +185,7 @@ class Weights:
 
 def main_text(page: str | None, weights: Weights) -> str:
     """The blocks of the best region, one per line; empty for a page that is null, empty or without text."""
-    found = list(runs(page or ""))
+    found = runs(page or "")
     marked = any(run.kinds & ARTICLE and not _around(run.kinds) and not run.text.isspace() for run in found)
     scores = [weights.word(run.kinds, marked) for run in found]
     best, region, total, start = 0.0, (0, 0), 0.0, 0

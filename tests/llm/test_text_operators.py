@@ -222,6 +222,22 @@ def test_main_text():
     assert [main_text.main_text(x, weights) for x in (None, "", "<p>", "<!-- x", "<p>x</p><script>y")] == ["", "", "", "", "x"]
 
 
+def test_main_text_in_wrappers_named_after_their_layout():
+    text = "<h1>Title</h1><p>One two three four five six seven.</p>"
+    page = "<html class=no-header><body class='blog has-sidebar'>{}<div class='site-footer'>Imprint</div></body></html>"
+    comments = "<div id=comments><article class=comment-body>Nice post</article></div>"
+    weights = main_text.Weights([page.format(f"<article>{text}</article>")])
+    for inner in (
+        f"<article class=sidebar>{text}</article>{comments}",
+        f"<article>{text}<article class=comment>Nice post</article></article>",
+        f"<div class='sidebar-left'><article>{text}</article>{comments}</div>",
+        f"<div class=widget><main id=nav>{text}</main></div>",
+        f"<div class='no-sidebar nav-open'>{text}</div><div class='ad-box'>Buy now</div>",
+    ):
+        assert main_text.main_text(page.format(inner), weights) == "Title\nOne two three four five six seven."
+    assert main_text.main_text(f"<body><div class=header>{text}</div></body>", weights) == "Title\nOne two three four five six seven."
+
+
 def test_empty_tables(spark, no_docs, workdir):
     text = tokenizer_json("word_bpe_49k.json")
     token_files.write_token_files(no_docs, f"{workdir}/none", text, 2)
