@@ -30,7 +30,14 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-RAW = "script|style|noscript|template|textarea|select|button|iframe|svg|math|object|title|head"
+#: RAW holds plain characters up to its end tag, or else to the end of the page. HIDDEN holds elements; without an end tag it ends where a block starts.
+RAW = "script|style|textarea|iframe|title"
+HIDDEN = frozenset("noscript template select button svg math object".split())
+ENDS_HIDDEN = BLOCKS - {"option"} | {"br"}
+#: Drawings and formulas, whose elements can close themselves, and what ends them besides blocks.
+FOREIGN, ENDS_FOREIGN = frozenset(("svg", "math")), frozenset("b code em i img small span strong sub sup u".split())
+#: Elements that show nothing. A head ends by itself, as all that it can hold is here, in RAW or in HIDDEN.
+UNSEEN = frozenset("head meta link base".split())
 #: Elements around an article, and the names that sites give to them.
 AROUND = frozenset("nav header footer aside form menu dialog fieldset".split())
 AROUND_NAMES = re.compile(
@@ -47,8 +54,12 @@ ARTICLE = frozenset(("article", "main"))
 #: Elements that hold the article, whatever their names say.
 WHOLE = frozenset(("html", "body", "main"))
 
+#: What a closed element of HIDDEN holds: anything but its own tags, or else whole elements of its name.
+_OTHER = r"[^<]++|<(?!/?(?P=hidden)(?![^\s/>]))"
+_SAME = rf"<(?P=hidden)(?:\s[^>]*)?(?:/>|(?<!/)>(?:{_OTHER})*+</(?P=hidden)\s*>)"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})(?![^\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*(?:>|\Z)|"
+    rf"<(?P<hidden>{'|'.join(sorted(HIDDEN))})(?![^\s/>])[^>]*(?<!/)>(?:{_OTHER}|{_SAME})*+</(?P=hidden)\s*>|"
     r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|</[^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -116,9 +127,9 @@ def runs(page: str) -> list[Run]:
     """The texts of a page in order. Unclosed elements end with the element around them."""
     elements, found = _Elements(), []
     stack: list[tuple[str, int]] = [("", 0)]
-    at = block = tags = 0
+    at = block = tags = hidden = 0  # hidden: the place in the stack of an unclosed element whose text is not shown
     for match in _MARKUP.finditer(page):
-        text = page[at : match.start()]
+        text = "" if hidden else page[at : match.start()]
         if text and not text.isspace():
             found.append((text, stack[-1][1], block, tags))
             elements.sizes[stack[-1][1]] += len(text)
@@ -127,22 +138,30 @@ def runs(page: str) -> list[Run]:
             found.append((" ", stack[-1][1], block, 0))
         at = match.end()
         tag = (match["tag"] or "").lower()
-        if not tag:
+        if not tag or tag in UNSEEN:
             continue
-        tags += 1
+        foreign = hidden and stack[hidden][0] in FOREIGN
+        if (foreign or tag in FOREIGN) and match["rest"].endswith("/"):
+            continue
+        if hidden and not match["end"] and (tag in ENDS_HIDDEN or foreign and tag in ENDS_FOREIGN):
+            del stack[hidden:]
+            hidden = 0
+        tags += not hidden
         block += tag in BLOCKS
         if match["end"]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
                 del stack[depth:]
+                hidden = hidden if hidden < depth else 0
         elif tag not in VOID:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
                 stack.pop()
             if len(stack) < 500:
+                hidden = hidden or (len(stack) if tag in HIDDEN else 0)
                 stack.append((tag, elements.add(stack[-1][1], _kinds(tag, match["rest"] or ""))))
         elif tag == "br":
             found.append((" ", stack[-1][1], block, 0))
-    if page[at:].strip():
+    if page[at:].strip() and not hidden:
         found.append((page[at:], stack[-1][1], block, tags))
         elements.sizes[stack[-1][1]] += len(page) - at
     kinds = elements.kinds()

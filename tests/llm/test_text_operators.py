@@ -238,6 +238,28 @@ def test_main_text_in_wrappers_named_after_their_layout():
     assert main_text.main_text(f"<body><div class=header>{text}</div></body>", weights) == "Title\nOne two three four five six seven."
 
 
+def test_main_text_behind_unclosed_elements():
+    page = "<html><head><meta charset=utf-8><title>x</title>{}<body><article><p>One two {} three.<p>Four five.</article>"
+    weights = main_text.Weights([page.format("</head>", "")])
+    wanted = "One two three.\nFour five."
+    assert main_text.main_text(page.format("<link rel=icon><style>p{}</style>", ""), weights) == wanted
+    assert main_text.main_text("<head><title>x</title><p>One two three.<p>Four five.", weights) == wanted
+    for inner in (
+        "<svg/>",
+        "<svg class=icon /> <math/>",
+        "<svg><path d='M0'/><text>no</text></svg>",
+        "<svg><g><svg/><text>no</text></g><text>no</text></svg>",
+        "<object><object><p>no</p></object><p>no</p></object>",
+        "<template><div>no</div></template>",
+        "<svg><path/><text>no</text><b></b>",
+        "<button-group></button-group>",
+    ):
+        assert main_text.main_text(page.format("</head>", inner), weights) == wanted, inner
+    for inner in ("<button>no", "<select><option>no<option>no", "<noscript>no", "<object data=x>no", "<template>no", "<svg><text>no", "<math><mi>no"):
+        for later in ("", "<button>no</button><svg></svg>"):
+            assert main_text.main_text(f"<p>One two three.</p>{inner}<p>Four five.{later}</p>", weights) == wanted, inner
+
+
 def test_empty_tables(spark, no_docs, workdir):
     text = tokenizer_json("word_bpe_49k.json")
     token_files.write_token_files(no_docs, f"{workdir}/none", text, 2)
