@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -30,6 +30,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+INLINE = frozenset(
+    "a abbr acronym audio b bdi bdo big canvas center cite code data datalist del dfn em font hgroup i ins kbd label legend map mark marquee meter nobr "
+    "optgroup output picture progress q rp rt ruby s samp search slot small span strike strong sub sup time tt u var video".split()
+)
 #: RAW holds plain characters up to its end tag, or else to the end of the page. HIDDEN holds elements; without an end tag it ends where a block starts.
 RAW = "script|style|textarea|iframe|title"
 HIDDEN = frozenset("noscript template select button svg math object".split())
@@ -51,6 +55,8 @@ PLACES = re.compile(
     r"main|meta|outer|page|panel|posts?|primary|right|row|secondary|section|site|slot|text|title|top|unit|wp|wrap|wrapper|zone)$"
 )
 ARTICLE = frozenset(("article", "main"))
+#: Elements whose tag is a kind of its own. All others are one kind, so that any depth has few kinds.
+KNOWN = BLOCKS | INLINE | HIDDEN | {"html"}
 #: Elements that hold the article, whatever their names say.
 WHOLE = frozenset(("html", "body", "main"))
 
@@ -76,13 +82,13 @@ class Run(NamedTuple):
 
 
 def _kinds(tag: str, attributes: str) -> frozenset[str]:
-    """What an element says about its text: its tag, and names of parts that surround articles."""
-    kinds = {tag}
+    """What an element says about its text: its tag, and "." if it is named like a part that surrounds articles."""
+    kinds = {tag if tag in KNOWN else "other"}
     for match in _NAMES.finditer(attributes) if tag not in WHOLE else ():
         for name in (match[1] or match[2] or match[3] or "").lower().split():
             parts = [x for x in re.split(r"[-_]+", name) if not PLACES.match(x)]
             if AROUND_NAMES.match(name) or parts and all(map(AROUND_NAMES.match, parts)):
-                kinds.add(f".{name}")
+                kinds.add(".")
     return frozenset(kinds)
 
 
@@ -127,6 +133,7 @@ def runs(page: str) -> list[Run]:
     """The texts of a page in order. Unclosed elements end with the element around them."""
     elements, found = _Elements(), []
     stack: list[tuple[str, int]] = [("", 0)]
+    places: dict[str, list[int]] = defaultdict(list)  # of each tag in the stack; those at or above its end are out of date
     at = block = tags = hidden = 0  # hidden: the place in the stack of an unclosed element whose text is not shown
     for match in _MARKUP.finditer(page):
         text = "" if hidden else page[at : match.start()]
@@ -149,16 +156,19 @@ def runs(page: str) -> list[Run]:
         tags += not hidden
         block += tag in BLOCKS
         if match["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
+            open_at = places[tag]
+            while open_at and (open_at[-1] >= len(stack) or stack[open_at[-1]][0] != tag):
+                open_at.pop()
+            if open_at:
+                depth = open_at.pop()
                 del stack[depth:]
                 hidden = hidden if hidden < depth else 0
         elif tag not in VOID:
             if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
                 stack.pop()
-            if len(stack) < 500:
-                hidden = hidden or (len(stack) if tag in HIDDEN else 0)
-                stack.append((tag, elements.add(stack[-1][1], _kinds(tag, match["rest"] or ""))))
+            hidden = hidden or (len(stack) if tag in HIDDEN else 0)
+            places[tag].append(len(stack))
+            stack.append((tag, elements.add(stack[-1][1], _kinds(tag, match["rest"] or ""))))
         elif tag == "br":
             found.append((" ", stack[-1][1], block, 0))
     if page[at:].strip() and not hidden:
@@ -169,7 +179,7 @@ def runs(page: str) -> list[Run]:
 
 
 def _around(kinds: Iterable[str]) -> bool:
-    return any(k[0] == "." or k in AROUND for k in kinds)
+    return any(k == "." or k in AROUND for k in kinds)
 
 
 class Weights:

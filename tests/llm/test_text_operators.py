@@ -260,6 +260,16 @@ def test_main_text_behind_unclosed_elements():
             assert main_text.main_text(f"<p>One two three.</p>{inner}<p>Four five.{later}</p>", weights) == wanted, inner
 
 
+def test_main_text_below_many_unclosed_elements():
+    text = "<p>One two three four.</p>"
+    weights = main_text.Weights([f"<nav>Home</nav><article>{text}</article>"])
+    deep = "<div>" + "<font>" * 3000
+    assert main_text.main_text(f"{deep}<nav>Home News</nav>{text}", weights) == "One two three four."
+    assert main_text.main_text(f"{deep}Menu<article>{text}</article>Imprint", weights) == "One two three four."
+    # The end of the inner div leaves the outer aside open.
+    assert main_text.main_text(f"<aside><div>{'<font>' * 3000}<aside>x</aside>Buy now</div></aside>{text}", weights) == "One two three four."
+
+
 def test_empty_tables(spark, no_docs, workdir):
     text = tokenizer_json("word_bpe_49k.json")
     token_files.write_token_files(no_docs, f"{workdir}/none", text, 2)
