@@ -4,7 +4,8 @@ Byte-pair tokenizers cut a text before every run of white space that follows
 other characters, and between a letter or digit and the punctuation behind it.
 They never merge across such a cut. So a text's ids are those of its pieces
 (white space and the word behind it, or punctuation) one after the other, and
-the ids of a piece can be remembered.
+the ids of a piece can be remembered. Strings of the tokenizer's added tokens,
+such as its end-of-text mark, are cut out first and get the ids of those tokens.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from collections.abc import Iterable
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 #: Unicode's White_Space characters.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -25,6 +26,18 @@ _PIECES = re.compile(f"[{WHITE}]*[^{WHITE}{MARKS}]++(?<=[{LETTERS}])(?=[{MARKS}]
 _CUT = "\x00|\x00"
 
 
+def _added(tokens: Iterable[AddedToken]) -> re.Pattern[str]:
+    """Find the strings of tokens, the longest first, with the white space that belongs to them."""
+    patterns = []
+    for token in tokens:
+        longer = "".join(f"(?!{re.escape(t.content)})" for t in tokens if t.content != token.content and t.content.startswith(token.content))
+        text = longer + re.escape(token.content)
+        if token.single_word:
+            text = rf"(?<!\w){text}(?!\w)"
+        patterns.append((r"(?:(?<!\s)\s++)?" if token.lstrip else "") + text + (r"\s*+" if token.rstrip else ""))
+    return re.compile(f"({'|'.join(patterns) or '(?!)'})")
+
+
 class _Slots(dict):
     """Number pieces as they are first looked up, and note them in ``new``."""
 
@@ -43,7 +56,7 @@ class WordTokenizer:
     def __init__(self, tokenizer_json: str, memory: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker on every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        self.added = _added(self.tokenizer.get_added_tokens_decoder().values())
         self.tokenizer.add_special_tokens([_CUT])
         self.cut = self.tokenizer.token_to_id(_CUT)
         self.memory = memory
@@ -57,12 +70,14 @@ class WordTokenizer:
     def _encode(self, pieces: list[str]) -> np.ndarray:
         """The ids of all pieces, each followed by ``cut``."""
         text = _CUT.join([*pieces, ""])
-        # Strings of special tokens in a text are ordinary text, so they can't be encoded beside real ones.
-        if self.special.search(text) or text.count("\x00") != 2 * len(pieces):
-            self.tokenizer.encode_special_tokens = True
-            found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        # A text can hold the string of _CUT, which is ordinary text there.
+        if text.count("\x00") != 2 * len(pieces):
+            found = []
+            for piece in pieces:
+                self.tokenizer.encode_special_tokens = not self.added.fullmatch(piece)
+                found += [*self.tokenizer.encode(piece, add_special_tokens=False).ids, self.cut]
             self.tokenizer.encode_special_tokens = False
-            return np.array([x for e in found for x in (*e.ids, self.cut)], np.uint32)
+            return np.array(found, np.uint32)
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self) -> None:
@@ -81,9 +96,10 @@ class WordTokenizer:
         """Ids of all texts in a row, and where each text ends in them. None counts as empty."""
         pieces, counts = [], []
         for text in texts:
-            found = _PIECES(text or "")
-            counts.append(len(found))
-            pieces += found
+            before = len(pieces)
+            for i, part in enumerate(self.added.split(text or "")):
+                pieces += [part] if i % 2 else _PIECES(part)
+            counts.append(len(pieces) - before)
         if len(self.slots) > self.memory:
             self._forget()
         slots = np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))

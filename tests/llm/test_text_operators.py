@@ -11,7 +11,7 @@ import pytest
 from conftest import data_dir
 from odd_documents import no_docs, odd_docs
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from strata.llm import exact_dedup, language_id, main_text, mixing, near_duplicates, packing, quality_rules, range_coder, repeated_passages, token_files, url_reputation
 from strata.llm.tokens import WordTokenizer, tokenizer_json
@@ -21,14 +21,23 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 
 def test_tokens_equal_the_librarys():
     odd = ["", None, " a  b\n\n c ", "don't\u00a0stop\u3000now \u2003x", "a\x1c!b", "<|endoftext|> x", "Σας ΟΔΟΣ 12 345", "tab\t \tend "]
+    odd += ["one<|endoftext|>two <|endoftext|>\n<|startoftext|><|endoftext|", "a \x00|\x00 b<|endoftext|>\x00"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         tokenizer = Tokenizer.from_str(tokenizer_json(name))
-        tokenizer.encode_special_tokens = True
         ids, ends = WordTokenizer(tokenizer_json(name), memory=3).encode(odd)
         found = [x.tolist() for x in np.split(ids, ends[:-1])]
         assert found == [tokenizer.encode(x or "", add_special_tokens=False).ids for x in odd]
 
 
+def test_added_tokens_take_their_white_space_and_longest_match():
+    tokenizer = Tokenizer.from_str(tokenizer_json("byte_bpe_50k.json"))
+    tokenizer.add_special_tokens([AddedToken("<m>", lstrip=True, rstrip=True), AddedToken("<m>>"), AddedToken("word", single_word=True)])
+    tokenizer.add_tokens(["<call>"])
+    texts = ["a  <m> \n b<m>>c", "word words a word. <call>x</call>", "<m> <m>", " <m>>"]
+    ids, ends = WordTokenizer(tokenizer.to_str()).encode(texts)
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 64, 5000, 300_000])
 def test_range_coder_round_trip(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 50_000).astype(np.uint32)
