@@ -33,9 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = learn_languages(docs)
     if not model.languages:
         return docs
-    language, score = free_name(docs, "language"), free_name(docs, "certainty")
-    judged = predict_languages(docs, model, names=(language, score))
-    return judged.where((F.col(language) != UNKNOWN) & (F.col(score) >= LEAST_CERTAIN)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    language, score, fits = free_name(docs, "language"), free_name(docs, "certainty"), free_name(docs, "fits")
+    judged = predict_languages(docs, model, names=(language, score, fits))
+    return judged.where((F.col(language) != UNKNOWN) & (F.col(score) >= LEAST_CERTAIN) & F.col(fits)).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ fits into every worker.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ MEMORY = 400_000
 _LETTERS = re.compile(r"[^\W\d_]+").findall
 #: An unseen word says this much less than a known one: its n-grams overlap, and many languages share them.
 _GRAM_WEIGHT = 0.5
+#: A text fits a language if it holds this part of the known words that the language's own texts hold.
+LEAST_KNOWN = 0.5
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -36,9 +39,11 @@ def _grams(word: str, n: int) -> list[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams, one column per language."""
+    """Log frequencies of words and n-grams, one column per language.
 
-    def __init__(self, counts: dict[tuple[str, str], int]):
+    ``totals`` has the words of each language's texts, with those that ``counts`` leaves out."""
+
+    def __init__(self, counts: dict[tuple[str, str], int], totals: dict[str, int] | None = None):
         self.languages = sorted({language for language, _ in counts})
         column = {x: i for i, x in enumerate(self.languages)}
         tables = [{} for _ in range(LONGEST + 1)]
@@ -49,6 +54,14 @@ class LanguageModel:
                         table[gram] = np.zeros(len(self.languages))
                     table[gram][column[language]] += n
         self.tables = [self._logs(table) for table in tables]
+        self.words = {x: set() for x in self.languages}
+        every, again = Counter(), Counter()
+        for (language, word), n in counts.items():
+            self.words[language].add(word)
+            every[language] += n
+            again[language] += n if n > 1 else 0
+        # A word seen once would be unknown without that text, so it tells how many words of a new text are unknown.
+        self.expected = {x: again[x] / (totals or every)[x] for x in self.languages}
 
     @staticmethod
     def _logs(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -57,6 +70,11 @@ class LanguageModel:
         seen = np.array(list(table.values())) + 0.5
         return dict(zip(table, np.log(seen / seen.sum(0)).astype(np.float32)))
 
+    def fits(self, words: list[str], language: str) -> bool:
+        """Whether a text holds enough known words of a language; short texts may miss more of them."""
+        known = sum(map(self.words[language].__contains__, words))
+        return known + len(words) ** 0.5 >= LEAST_KNOWN * self.expected[language] * len(words)
+
     def score(self, word: str) -> np.ndarray:
         known = self.tables[0].get(word)
         if known is not None:
@@ -81,7 +99,9 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
     found = rows.select("language", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word"))
     counts = found.groupBy("language", "word").count()
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
-    return LanguageModel({(x, w): n for x, w, n in counts.withColumn("rank", rank).where(F.col("rank") <= words).drop("rank").collect()})
+    total = F.sum("count").over(Window.partitionBy("language"))
+    kept = counts.select("language", "word", "count", rank.alias("rank"), total.alias("total")).where(F.col("rank") <= words).collect()
+    return LanguageModel({(r.language, r.word): r["count"] for r in kept}, {r.language: r.total for r in kept})
 
 
 class _Scores(dict):
@@ -99,16 +119,19 @@ class _Scores(dict):
         return row
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text", names: tuple[str, ...] = ("lang_pred", "score")) -> DataFrame:
     """Add the likeliest language of each whole text and its probability among the model's languages.
 
     Texts that are null or hold no letter are ``und`` with score 0, and so is every text if the model
-    has learnt no language. Columns of ``docs`` with these names are replaced.
+    has learnt no language. A third name adds whether the text fits that language at all, by its known words;
+    the probability can't tell, as it compares the languages only with each other. Columns of ``docs`` with these names are replaced.
     """
     kept = [c for c in docs.columns if c.lower() not in {n.lower() for n in names}]
     text_name = free_name(docs, "text_to_judge")
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text).alias(text_name))
     schema = T.StructType([f for f in rows.schema if f.name != text_name]).add(names[0], "string").add(names[1], "double")
+    if len(names) > 2:
+        schema = schema.add(names[2], "boolean")
     arrow = to_arrow_schema(schema)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +139,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
         for batch in small_batches(batches, text_name, 1 << 20):
             if len(scores) > MEMORY:
                 scores = _Scores(model)
-            languages, probabilities = [], []
+            languages, probabilities, fits = [], [], []
             for text in batch.column(text_name).to_pylist():
                 words = _LETTERS((text or "").lower()) if model.languages else []
                 if not words:
                     languages.append(UNKNOWN)
                     probabilities.append(0.0)
+                    fits.append(False)
                     continue
                 found = np.fromiter(map(scores.__getitem__, words), np.int64, len(words))
                 # Words of a text depend on each other, so the evidence grows with the root of their number.
@@ -129,7 +153,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
                 odds = np.exp(total - total.max())
                 languages.append(model.languages[int(odds.argmax())])
                 probabilities.append(float(odds.max() / odds.sum()))
-            columns = [batch.column(i) for i in range(len(kept))] + [pa.array(languages, pa.string()), pa.array(probabilities, pa.float64())]
+                fits.append(len(names) > 2 and model.fits(words, languages[-1]))
+            columns = [batch.column(i) for i in range(len(kept))] + [pa.array(languages, pa.string()), pa.array(probabilities, pa.float64()), pa.array(fits, pa.bool_())][: len(arrow) - len(kept)]
             yield pa.RecordBatch.from_arrays([x.cast(f.type) for x, f in zip(columns, arrow)], schema=arrow)
 
     return rows.mapInArrow(judge, schema)

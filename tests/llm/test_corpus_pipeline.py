@@ -1,6 +1,8 @@
 """The stages of the corpus pipeline on odd rows, and its decisions on planted copies."""
 
+from conftest import data_dir
 from odd_documents import no_docs, odd_docs
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -20,6 +22,14 @@ def test_stages_keep_columns_and_drop_copies(spark, odd_docs):
     assert len(packed) >= docs.count() and packed.groupby("sequence_id").length.sum().max() <= 4096
 
 
+def test_long_texts_in_unlabelled_languages_are_rejected(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").where("n_chars > 1000")
+    labelled = docs.withColumn("truth", F.col("lang")).withColumn("lang", F.expr("if(lang = 'de', null, lang)"))
+    kept = {r.truth: r.n for r in corpus_pipeline.keep_known_languages(spark, labelled, "").groupBy("truth").agg(F.count("*").alias("n")).collect()}
+    for r in labelled.groupBy("truth").agg(F.count("*").alias("n")).collect():
+        assert kept.get(r.truth, 0) <= 0.05 * r.n if r.truth == "de" else kept[r.truth] >= 0.98 * r.n
+
+
 def test_stages_take_empty_tables(spark, no_docs):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "").count() == 0
