@@ -7,12 +7,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-# The folder holding sf0.001, sf0.01, sf0.1 and odd; the tests take it from the environment.
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
+from data_folders import data_dir
 
 
 @pytest.fixture(scope="session")
