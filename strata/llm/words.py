@@ -68,14 +68,16 @@ def slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return out
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of a string array; null counts as empty. ``lower`` maps A-Z to a-z first."""
+def find_words(texts: pa.Array, lower: bool = False, between: np.ndarray = _IS_SPACE) -> Words:
+    """Words of a string array; null counts as empty. ``lower`` maps A-Z to a-z.
+
+    ``between`` tells for each of the 256 bytes whether it stands between words, and may hold ASCII only."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
     data = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if at[-1] > at[0] else np.zeros(0, np.uint8)
     at = at - at[0]
-    n, space = len(data), _IS_SPACE[data]
+    n, space = len(data), between[data]
     first, last = np.ones(n, bool), np.ones(n, bool)
     first[1:] = space[:-1]
     last[:-1] = space[1:]
