@@ -7,7 +7,7 @@ Findings never stop a load and never drop rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import is_missing_text
@@ -80,10 +80,32 @@ def silver_rules(df: DataFrame) -> list[tuple[str, str, Column]]:
     return rules
 
 
+def _silver_counts(rules: list[tuple[str, str, Column]]) -> list[Column]:
+    return [F.count_if(F.coalesce(b, F.lit(False))).alias(f"v{i}") for i, (_, _, b) in enumerate(rules)]
+
+
+class SilverObservation:
+    """The silver report of rows that are being written, without reading them again.
+
+    ``watch`` adds the counts to a write; after it, ``report`` gives them.
+    """
+
+    def watch(self, df: DataFrame) -> DataFrame:
+        self.rules, self.observation = silver_rules(df), Observation()
+        return df.observe(self.observation, *_silver_counts(self.rules))
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        counts = self.observation.get
+        return _silver_report(spark.createDataFrame([Row(**counts)]), self.rules)
+
+
 def silver_report(df: DataFrame) -> DataFrame:
     """Silver checks in one aggregation: dates, sales sign, NULL keys."""
     rules = silver_rules(df)
-    agg = df.agg(*[F.count_if(F.coalesce(b, F.lit(False))).alias(f"v{i}") for i, (_, _, b) in enumerate(rules)])
+    return _silver_report(df.agg(*_silver_counts(rules)), rules)
+
+
+def _silver_report(agg: DataFrame, rules: list[tuple[str, str, Column]]) -> DataFrame:
     checks = [(n, c, f"v{i}") for i, (n, c, _) in enumerate(rules)]
     out = _report(agg, checks, [])
     return out.select(F.lit("silver").alias("layer"), "check_name", "column_name", "violations", "passed")
@@ -106,18 +128,15 @@ def rule_violations(df: DataFrame) -> DataFrame:
 def gold_report(df: DataFrame, scope: str) -> DataFrame:
     """Gold checks: order_id values held by more than one row (NULL is a value), NULL keys.
 
-    The repeat count goes through one ``groupBy(order_id)`` with partial
-    aggregation, then one global aggregate.
+    Both come from one ``groupBy(order_id)`` with partial aggregation and one
+    global aggregate over it.
     """
-    per_key = df.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.agg(F.count_if(F.col("n") > 1).alias("v"))
     null_cond = F.col("order_id").isNull()
     if "customer_id" in df.columns:
         null_cond = null_cond | F.col("customer_id").isNull()
-    nulls = df.agg(F.count_if(null_cond).alias("v"))
-    out = repeated.select(F.lit("repeated_order_id").alias("check_name"), F.col("v").alias("violations")).unionByName(
-        nulls.select(F.lit("null_key").alias("check_name"), F.col("v").alias("violations"))
-    )
+    per_key = df.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(null_cond).alias("nulls"))
+    counts = per_key.agg(F.count_if(F.col("n") > 1).alias("repeated"), F.coalesce(F.sum("nulls"), F.lit(0)).alias("nulls"))
+    out = _report(counts, [("repeated_order_id", None, "repeated"), ("null_key", None, "nulls")], [])
     return out.select(
         F.lit(scope).alias("scope"),
         F.lit("gold").alias("layer"),

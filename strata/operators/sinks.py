@@ -8,7 +8,7 @@ date partition) instead of sending it all to one writer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,18 @@ def write_partitioned(
     partition_cols: Sequence[str],
     overwrite: str = "static",
     mode: str = "overwrite",
+    counted: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write Snappy Parquet partitioned by ``partition_cols``, one folder per value.
 
     ``overwrite="static"`` replaces the whole table (Spark clears the path);
-    ``"dynamic"`` replaces only the partitions present in ``df``.
+    ``"dynamic"`` replaces only the partitions present in ``df``. ``counted`` may
+    observe the rows as they are written, each once.
     """
     cols = list(partition_cols)
+    rows = df.hint("rebalance", *cols)
     (
-        df.hint("rebalance", *cols)
+        (counted(rows) if counted else rows)
         .write.mode(mode)
         .option("partitionOverwriteMode", overwrite)
         .option("compression", "snappy")

@@ -30,6 +30,9 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,8 +111,9 @@ def _partition_key(partition_cols: Sequence[str]) -> Column:
     return F.concat_ws(_SEP, *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL)) for c in partition_cols])
 
 
-def _partition_key_text(values: tuple) -> str:
-    return _SEP.join(_NULL if v is None else str(v) for v in values)
+def in_partitions(partition_cols: Sequence[str], partitions: Sequence[tuple]) -> Column:
+    """Whether a row lies in one of the partitions; a reader then opens only those."""
+    return _partition_key(partition_cols).isin([_SEP.join(_NULL if v is None else str(v) for v in p) for p in partitions])
 
 
 def _spec(partition_cols: Sequence[str], values: tuple) -> str:
@@ -182,13 +186,11 @@ def upsert(
     """
     pcols = list(partition_cols)
     latest = batch if batch_unique else latest_per_key(batch, key, version)
-    finish_merge(spark, path, pcols)
+    number = finish_merge(spark, path, pcols) + 1
     stored = read_existing(spark, path)
 
     if stored is None:
-        out = latest.drop(*helper_columns)
-        write_partitioned(out, path, pcols, overwrite="dynamic", mode="append")
-        return MergeResult(spark, path, first_load=True, empty=out.limit(0))
+        return _first_load(spark, latest.drop(*helper_columns), path, pcols, number)
 
     latest = align_to(latest, stored.schema)
     keys = latest.select(F.col(key).alias(_KEY))
@@ -198,23 +200,55 @@ def upsert(
     if not touched:
         return MergeResult(spark, path, first_load=False, _table=stored)
 
-    wanted = [_partition_key_text(t) for t in touched]
-    old = stored.where(_partition_key(pcols).isin(wanted))
+    old = stored.where(in_partitions(pcols, touched))
     if stored_version is not None:
         old = stored_version(old)
     both = old.withColumn(_SRC, F.lit(1)).unionByName(latest.withColumn(_SRC, F.lit(0)), allowMissingColumns=True)
     merged = latest_per_key(both, key, list(version) + [F.col(_SRC).asc()])
-    merged = merged.drop(_SRC, *helper_columns)
+    return _store(spark, path, merged.drop(_SRC, *helper_columns), pcols, touched, number)
+
+
+def _first_load(spark: SparkSession, rows: DataFrame, path: str, pcols: list[str], number: int) -> MergeResult:
+    merge_id = uuid.uuid4().hex
+    _log_merge(spark, path, [MergeStep(merge_id, number, None, "[]", None)] * 2)
+    write_partitioned(rows, path, pcols, overwrite="dynamic", mode="append")
+    return MergeResult(spark, path, first_load=True, empty=rows.limit(0))
+
+
+def replace_rows(spark: SparkSession, gone: DataFrame, rows: DataFrame, path: str, keys: Sequence[str], partition_cols: Sequence[str]) -> MergeResult:
+    """Delete the stored rows whose ``keys`` are in ``gone`` (NULL matching NULL) and add ``rows``.
+
+    Only partitions that lose or gain rows are rewritten, and those left empty are removed. With no table
+    stored, ``rows`` become one.
+    """
+    pcols = list(partition_cols)
+    number = finish_merge(spark, path, pcols) + 1
+    stored = read_existing(spark, path)
+    if stored is None:
+        return _first_load(spark, rows, path, pcols, number)
+    rows = align_to(rows, stored.schema)
+    leaving = gone.select(*[F.col(k).alias(f"__gone_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__gone_{k}")) for k in keys])
+    touched = stored.join(leaving, same, "left_semi").select(*pcols).unionByName(rows.select(*pcols)).distinct()
+    touched = [tuple(r) for r in touched.collect()]
+    if not touched:
+        return MergeResult(spark, path, first_load=False, _table=stored)
+    kept = stored.where(in_partitions(pcols, touched)).join(leaving, same, "left_anti")
+    return _store(spark, path, kept.unionByName(rows, allowMissingColumns=True), pcols, touched, number)
+
+
+def _store(spark: SparkSession, path: str, merged: DataFrame, pcols: list[str], touched: list[tuple], number: int) -> MergeResult:
+    """Stage the rows of all ``touched`` partitions, then replace these."""
     stage = scratch_dir(spark, "merge")
     merged.write.parquet(stage)
     merged = spark.read.schema(merged.schema).parquet(stage)
 
     present = {tuple(r) for r in merged.select(*pcols).distinct().collect()}
     emptied = [t for t in touched if t not in present]
-    merge_id = uuid.uuid4().hex
-    _log_merge(spark, path, merge_id, stage, emptied)
+    step = MergeStep(uuid.uuid4().hex, number, stage, _as_text(emptied), _as_text(touched))
+    _log_merge(spark, path, [step])
     _replace(spark, path, merged, pcols, emptied)
-    _log_merge(spark, path, merge_id, None, [])
+    _log_merge(spark, path, [step._replace(stage=None)])
     return MergeResult(spark, path, first_load=False, touched=touched, emptied=emptied)
 
 
@@ -228,19 +262,46 @@ def _merge_log(path: str) -> str:
     return f"{path.rstrip('/')}_merges"
 
 
-def _log_merge(spark: SparkSession, path: str, merge_id: str, stage: str | None, emptied: Sequence[tuple]) -> None:
-    """Note the start of a merge with its staged rows, or with no ``stage`` its end."""
-    row = (merge_id, stage, json.dumps([[None if v is None else str(v) for v in p] for p in emptied]))
-    spark.createDataFrame([row], "merge_id STRING, stage STRING, emptied STRING").coalesce(1).write.mode("append").parquet(_merge_log(path))
+class MergeStep(NamedTuple):
+    """A row of the merge log; a merge has one when it starts, with its staged rows, and one when it ends.
+
+    ``touched`` is null where a merge may have touched any partition."""
+
+    merge_id: str
+    number: int
+    stage: str | None
+    emptied: str
+    touched: str | None
+
+
+def _as_text(partitions: Sequence[tuple]) -> str:
+    return json.dumps([[None if v is None else str(v) for v in p] for p in partitions])
+
 
+def _log_merge(spark: SparkSession, path: str, steps: list[MergeStep]) -> None:
+    rows = spark.createDataFrame(steps, "merge_id STRING, number LONG, stage STRING, emptied STRING, touched STRING")
+    rows.coalesce(1).write.mode("append").parquet(_merge_log(path))
 
-def finish_merge(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> None:
-    """Complete a merge into ``path`` that was stopped while it replaced partitions, from its staged rows."""
+
+def finish_merge(spark: SparkSession, path: str, partition_cols: Sequence[str]) -> int:
+    """Complete a merge into ``path`` that was stopped while it replaced partitions, from its staged rows.
+
+    Returns the number of merges so far."""
     log = read_existing(spark, _merge_log(path))
     if log is None:
-        return
-    open_merges = log.groupBy("merge_id").agg(F.count(F.lit(1)).alias("n"), F.max("stage").alias("stage"), F.max("emptied").alias("emptied")).where("n = 1")
-    for merge in open_merges.collect():  # one writer: at most one
+        return 0
+    merges = log.groupBy("merge_id", "number", "emptied", "touched").agg(F.count(F.lit(1)).alias("n"), F.max("stage").alias("stage"))
+    for merge in merges.where("n = 1").collect():  # one writer: at most one
         emptied = [tuple(p) for p in json.loads(merge.emptied)]
         _replace(spark, path, spark.read.parquet(merge.stage), partition_cols, emptied)
-        _log_merge(spark, path, merge.merge_id, None, [])
+        _log_merge(spark, path, [MergeStep(merge.merge_id, merge.number, None, merge.emptied, merge.touched)])
+    return log.agg(F.max("number")).first()[0]
+
+
+def touched_since(spark: SparkSession, path: str, number: int) -> list[tuple] | None:
+    """The partitions that merges after the first ``number`` ones may have changed, or None if that can be any."""
+    log = read_existing(spark, _merge_log(path))
+    if log is None or log.agg(F.max("number")).first()[0] < number:
+        return None
+    found = [r.touched for r in log.where(F.col("number") > number).select("touched").distinct().collect()]
+    return None if None in found else sorted({tuple(p) for x in found for p in json.loads(x)}, key=str)

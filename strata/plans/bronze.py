@@ -8,6 +8,7 @@ newest; so a load takes all pending files in one merge.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.operators.dedup import latest_per_key
-from strata.operators.upsert import MergeResult, upsert
+from strata.operators.upsert import MergeResult, read_existing, replace_rows, upsert
 from strata.schema import DATE_PARTITIONS, LAYER_COLUMNS
 from strata.session import scratch_dir
 from strata.sources import records as rec
@@ -73,17 +74,20 @@ def ingest(
     report_path: str | None = None,
     chunk_lines: int = store_csv.CHUNK_LINES,
     without: tuple[str, ...] = (),
+    versions_path: str | None = None,
 ) -> BronzeLoad:
     """Load the delivered files in ``tables`` into the bronze table at ``bronze_path``.
 
     Writes the per-file quality report first (to ``report_path`` when given,
     replacing the rows of the same files), then merges all files as one batch.
     ``without`` names data columns these files predate; they are not stored.
+    With ``versions_path`` the files' records stay there, so that one can return
+    when the file that replaced it is withdrawn.
     """
     parsed = rec.prepared_records(tables, chunk_lines).drop(*without)
     # The records are staged once as Parquet in the shared checkpoint folder, so the
     # report and the merge read them instead of parsing the store files twice.
-    stage = scratch_dir(spark, "bronze-stage")
+    stage = scratch_dir(spark, "bronze-stage") if versions_path is None else f"{versions_path}/load={uuid.uuid4().hex}"
     parsed.write.parquet(stage)
     records = spark.read.parquet(stage)
     report = quality.bronze_file_report(records, file_widths(tables))
@@ -102,3 +106,21 @@ def ingest(
         helper_columns=["delivery_id"],
     )
     return BronzeLoad(report=report, merge=merge)
+
+
+def withdraw(spark: SparkSession, bronze_path: str, versions_path: str, file: DataFrame, others: DataFrame) -> MergeResult:
+    """Take a file's rows out of bronze; rows that they had replaced return in their newest version.
+
+    ``file`` is the file's row of the file list, and ``others`` the ``delivery_id`` of all other files that
+    are in bronze. Their records are read from ``versions_path``, where their loads have kept them. Rows that newer files
+    have replaced since stay as they are.
+    """
+    name = file.first()["file_name"]
+    stored = read_existing(spark, bronze_path)
+    if stored is None:
+        return MergeResult(spark, bronze_path, first_load=False)
+    leaving = stored.where(F.col("file_path") == name).select("row_id")
+    versions = spark.read.option("mergeSchema", "true").parquet(versions_path)
+    same = F.col("row_id").eqNullSafe(F.col("leaving_id"))
+    earlier = versions.join(leaving.withColumnRenamed("row_id", "leaving_id"), same, "left_semi").join(others, "delivery_id", "left_semi")
+    return replace_rows(spark, leaving, bronze_rows(earlier), bronze_path, ["row_id"], DATE_PARTITIONS)

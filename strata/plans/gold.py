@@ -1,7 +1,8 @@
-"""Gold layer: one row per order, and order counts per customer. Both are recomputed in full.
+"""Gold layer: one row per order, and order counts per customer.
 
-Gold tables never read their own folder, so a full rewrite (static overwrite)
-is safe, and orders or customer groups that vanish from silver vanish here.
+A build recomputes a table in full. It never reads its own folder, so a full
+rewrite (static overwrite) is safe, and orders or customer groups that vanish from
+silver vanish here. A refresh of the orders recomputes only those whose lines changed.
 """
 
 from __future__ import annotations
@@ -15,9 +16,21 @@ from pyspark.sql import functions as F
 
 from strata.operators import customers, quality
 from strata.operators.dedup import dedup_orders
+from strata.operators.digests import bag_digests, differing_keys
 from strata.operators.sinks import read_layer, write_partitioned
+from strata.operators.upsert import read_existing, replace_rows
+from strata.plans.silver import SilverChange
+from strata.schema import (
+    CUSTOMER_COUNTS,
+    CUSTOMER_GROUP,
+    DATE_PARTITIONS,
+    DEFAULT_AS_OF,
+    DEFAULT_WINDOWS,
+    LAYER_COLUMNS,
+    LINEAGE_COLUMNS,
+    ORDER_COLUMNS,
+)
 from strata.session import scratch_dir
-from strata.schema import CUSTOMER_COUNTS, CUSTOMER_GROUP, DATE_PARTITIONS, DEFAULT_AS_OF, DEFAULT_WINDOWS, ORDER_COLUMNS
 
 
 def order_lines(silver: DataFrame) -> DataFrame:
@@ -64,8 +77,13 @@ class GoldBuild:
 def build_sales(
     spark: SparkSession, silver_path: str, sales_path: str, run_ts: dt.datetime, report_path: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the gold orders table from silver, replacing it; return it and its quality report."""
-    sales = sales_rows(read_layer(spark, silver_path), silver_path, run_ts)
+    """Write the gold orders table from silver, replacing it; return it and its quality report.
+
+    The orders are staged, so that the report and the table share one de-duplication.
+    """
+    stage = scratch_dir(spark, "gold-sales")
+    sales_rows(read_layer(spark, silver_path), silver_path, run_ts).write.parquet(stage)
+    sales = spark.read.parquet(stage)
     report = quality.gold_report(sales, "gold_sales")
     if report_path is not None:
         report.write.mode("overwrite").parquet(report_path)
@@ -73,6 +91,29 @@ def build_sales(
     return read_layer(spark, sales_path), report
 
 
+def refresh_sales(
+    spark: SparkSession, change: SilverChange, silver_path: str, sales_path: str, run_ts: dt.datetime, report_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Recompute the gold orders whose silver lines a refresh changed; return the table and the changed ``order_id`` values.
+
+    An order is changed if its lines differ in number or in any column but the lineage. Orders without
+    lines go, all others keep their rows.
+    """
+    columns = [c for c in LAYER_COLUMNS if c not in LINEAGE_COLUMNS]
+    stage = scratch_dir(spark, "changed-orders")
+    digests = [bag_digests(lines, ["order_id"], columns) for lines in (change.before, change.after)]
+    differing_keys(*digests, ["order_id"]).select("order_id").write.parquet(stage)
+    changed = spark.read.parquet(stage)
+    silver = read_existing(spark, silver_path)
+    silver = change.after if silver is None else silver
+    lines = silver.join(changed.withColumnRenamed("order_id", "changed_id"), F.col("order_id").eqNullSafe(F.col("changed_id")), "left_semi")
+    rows = sales_rows(lines, silver_path, run_ts)
+    table = replace_rows(spark, changed, rows, sales_path, ["order_id"], DATE_PARTITIONS).table.select(*ORDER_COLUMNS)
+    if report_path is not None:
+        quality.gold_report(table, "gold_sales").write.mode("overwrite").parquet(report_path)
+    return table, changed
+
+
 def build_customers(
     spark: SparkSession, silver_path: str, customers_path: str, run_ts: dt.datetime, as_of=DEFAULT_AS_OF
 ) -> DataFrame:

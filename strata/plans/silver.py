@@ -21,9 +21,12 @@ from strata.functions.dates import date_parts
 from strata.functions.numbers import parse_decimal
 from strata.functions.text import scrub, standardize_country, trim_spaces
 from strata.operators import quality
-from strata.operators.sinks import read_layer_with_source
-from strata.operators.upsert import MergeResult, upsert
-from strata.schema import DATE_PARTITIONS, LAYER_COLUMNS, TRIMMED_COLUMNS
+from strata.operators.digests import DIGEST, bag_digests, differing_keys
+from strata.operators.sinks import read_layer_with_source, write_partitioned
+from strata.operators.upsert import MergeResult, finish_merge, in_partitions, read_existing, remove_partitions, touched_since, upsert
+from strata.schema import BRONZE_SCHEMA, DATE_PARTITIONS, LAYER_COLUMNS, TRIMMED_COLUMNS
+from strata.session import scratch_dir
+
 
 def version() -> list:
     """Version of a silver row, newest first: the run that wrote it."""
@@ -90,3 +93,78 @@ def refresh(
         spark, rows, silver_path, key="row_id", version=version(), partition_cols=DATE_PARTITIONS, batch_unique=True
     )
     return SilverLoad(rows=rows, report=report, merge=merge)
+
+
+@dataclass
+class SilverChange:
+    """The partitions that a refresh replaced, with the rows they had ``before`` and have ``after``, and the report on the latter."""
+
+    partitions: list[tuple]
+    before: DataFrame
+    after: DataFrame
+    report: DataFrame
+
+
+def _built_from(silver_path: str) -> str:
+    return f"{silver_path.rstrip('/')}_built_from"
+
+
+def refresh_changed(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    run_ts: dt.datetime | None = None,
+    report_path: str | None = None,
+) -> SilverChange:
+    """Bring silver up to date by replacing only the date partitions whose bronze rows have changed.
+
+    Silver's partitions hold the cleaned rows of the same partitions of bronze. A small table beside silver
+    has a digest of the bronze rows that each was built from; those whose digest differs are built anew, and
+    all others keep their files. Only partitions that merges into bronze have touched since the last refresh are
+    looked at. The digests are stored last, so a stopped refresh is repeated.
+    """
+    run_ts = run_ts or dt.datetime.now()
+    finish_merge(spark, silver_path, DATE_PARTITIONS)
+    merges = finish_merge(spark, bronze_path, DATE_PARTITIONS)
+    bronze = read_existing(spark, bronze_path)
+    stored, known = read_existing(spark, silver_path), read_existing(spark, _built_from(silver_path))
+    if bronze is None:
+        bronze = spark.createDataFrame([], BRONZE_SCHEMA).withColumn("__source", F.lit(None).cast("string"))
+    else:
+        bronze = read_layer_with_source(spark, bronze_path, "__source")
+    number, among = 0, None
+    if known is None or stored is None:
+        known = spark.createDataFrame([], ", ".join([f"{c} int" for c in DATE_PARTITIONS] + [f"{c} long" for c in DIGEST]))
+    else:
+        number, seen = known.agg(F.max("number") + 1, F.max_by("merges", "number")).first()
+        among = touched_since(spark, bronze_path, seen)
+        latest = F.max_by(F.struct(*DIGEST), "number").alias("latest")
+        known = known.groupBy(*DATE_PARTITIONS).agg(latest).select(*DATE_PARTITIONS, "latest.*")
+    read = bronze if among is None else bronze.where(in_partitions(DATE_PARTITIONS, among))
+    known = known if among is None else known.where(in_partitions(DATE_PARTITIONS, among))
+    current = scratch_dir(spark, "bronze-digests")
+    bag_digests(read, DATE_PARTITIONS, LAYER_COLUMNS).write.parquet(current)
+    current = spark.read.parquet(current)
+    found = differing_keys(known, current, DATE_PARTITIONS).collect()  # one row per partition at most
+    changed, emptied = [tuple(r)[:3] for r in found], [tuple(r)[:3] for r in found if not r["rows"]]
+
+    here = in_partitions(DATE_PARTITIONS, changed)
+    rows = silver_rows(bronze.where(here).drop("file_path"), run_ts, F.col("__source")).drop("__source")
+    before = rows.limit(0) if stored is None else stored.where(here)
+    kept = scratch_dir(spark, "silver-before")
+    before.write.parquet(kept)
+    before = spark.read.schema(before.schema).parquet(kept)
+    counts = quality.SilverObservation()
+    write_partitioned(rows, silver_path, DATE_PARTITIONS, overwrite="dynamic", counted=counts.watch)
+    remove_partitions(spark, silver_path, rows.schema, DATE_PARTITIONS, emptied)
+    report = counts.report(spark)
+    if report_path is not None:
+        report.write.mode("overwrite").parquet(report_path)
+    if changed:
+        gone = spark.createDataFrame([(*p, 0, 0, 0) for p in emptied], current.schema)
+        current = current.where(here).unionByName(gone).withColumns({"number": F.lit(number), "merges": F.lit(merges)})
+        current.coalesce(1).write.mode("append").parquet(_built_from(silver_path))
+
+    after = read_existing(spark, silver_path)
+    after = rows.limit(0) if after is None else after.where(here)
+    return SilverChange(partitions=changed, before=before, after=after, report=report)

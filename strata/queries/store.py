@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from strata.operators.union import union_evolving as stack_by_name
 from strata.operators.validate import schema_problems
 from strata.schema import DATA_COLUMNS, WEBSHOP_SCHEMA
-from strata.sources import store_csv
+from strata.session import scratch_dir
+from strata.sources import inference, store_csv
 from strata.sources.tables import load_deliveries, load_table
 
 
@@ -19,6 +20,28 @@ def store_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select(*cols, "delivery_id")
 
 
+def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that fits every value of each column of a store file, and, with no ``delivery_id``, of all files that have the column.
+
+    A single misfit shows as a wider type, so comparing the rows of one column shows the files whose types
+    drift. All records are also stored as one table with the types found over all files.
+    """
+    feed = load_table(spark, data_dir, "feed_lines")
+    root = scratch_dir(spark, "inferred")
+    store_csv.read_store_files(feed).write.parquet(f"{root}/text")
+    records = spark.read.parquet(f"{root}/text")
+    columns = [c for c in records.columns if c not in ("delivery_id", "line_no")]
+    fields = store_csv.headers(feed).select("delivery_id", F.explode("names").alias("column_name"))
+    found = fields.join(inference.fitting_types(records, columns, ["delivery_id"]), ["delivery_id", "column_name"], "left")
+    found.write.parquet(f"{root}/types")
+    found = spark.read.parquet(f"{root}/types")
+    every = inference.combined_types(found, ["column_name"])
+    types = {r.column_name: r.type for r in every.select("column_name", inference.type_name(F.col("types")).alias("type")).collect()}  # one row per column
+    inference.typed(records, types).write.parquet(f"{root}/records")
+    rows = found.unionByName(every.withColumn("delivery_id", F.lit(None).cast("long")))
+    return rows.select("delivery_id", "column_name", inference.type_name(F.col("types")).alias("inferred_type"), F.coalesce("non_empty", F.lit(0)).cast("long").alias("non_empty"))
+
+
 def header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header field of every store file with its snake-case column name."""
     return store_csv.header_fields(load_table(spark, data_dir, "feed_lines"))

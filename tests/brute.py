@@ -134,8 +134,12 @@ def simple_upper(s: str) -> str:
 
 
 def silver(data_dir: str) -> list[dict]:
+    return silver_of(bronze(data_dir))
+
+
+def silver_of(rows: dict) -> list[dict]:
     out = []
-    for r in bronze(data_dir).values():
+    for r in rows.values():
         s = dict(r)
         s["sales"] = parse_sales(r["sales"])
         s["country"] = simple_upper(r["country"].strip(" ")) if r["country"] is not None else None
