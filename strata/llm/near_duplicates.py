@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from strata.llm.components import connected
 from strata.llm.hash_filter import hash_filter, passes
 from strata.llm.staging import staged
-from strata.llm.words import find_words, mixed, slices, small_batches, window_prints, word_prints
+from strata.llm.words import find_words, give_back_memory, mixed, slices, small_batches, window_prints, word_prints
 
 #: Words of a shingle, and the similarity in percent from which documents are linked.
 WIDTH, PERCENT = 5, 75
@@ -40,7 +40,7 @@ HUBS, HUB_ROUNDS = 16, 3
 #: Shingle frequencies are counted in this many hash buckets.
 _BUCKET_BITS = 15
 #: Prefix shingles that one task groups at a time.
-_GROUP = 2_000_000
+_GROUP = 500_000
 _POSTINGS = "token long, doc long, size long, shared long"
 
 
@@ -145,6 +145,7 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(group[order][ends - 1]), *packed], ["group", "token", "doc", "size"])
 
     def repeated(key: tuple, table: pa.Table) -> pa.Table:
+        give_back_memory()
         token, doc, size = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table[c]]) for c, t in (("token", np.uint64), ("doc", np.int64), ("size", np.int64)))
         order = np.lexsort((doc, token))
         token, doc, size = token[order], doc[order], size[order]

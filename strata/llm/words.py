@@ -8,6 +8,8 @@ slice follows from two running sums, whatever the slice's length.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -99,8 +101,18 @@ def window_prints(prints: np.ndarray, width: int) -> np.ndarray:
     return slices(prints, np.arange(max(n, 0)), np.arange(max(n, 0)) + width)
 
 
+def give_back_memory() -> None:
+    """Return to the system what earlier tasks in this process have freed: Spark's Python workers live for many tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep memory and have this
+    if trim is not None:
+        trim(0)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold at most ``limit`` bytes, or one row."""
+    give_back_memory()
     for batch in batches:
         sizes = pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
         at, total = 0, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
