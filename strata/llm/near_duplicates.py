@@ -41,6 +41,8 @@ HUBS, HUB_ROUNDS = 16, 3
 _BUCKET_BITS = 15
 #: Prefix shingles that one task groups at a time.
 _GROUP = 500_000
+#: Shingles in a hash bucket from which on they count as very common.
+_COMMON = 500_000
 _POSTINGS = "token long, doc long, size long, shared long"
 
 
@@ -122,7 +124,7 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """
     excess = np.maximum(0, counts - int(np.median(counts)))
     groups = max(12, int(counts.sum()) * (110 - PERCENT) // 100 // _GROUP)
-    hot_groups = max(1, int(excess[excess > _GROUP // 4].sum()) // _GROUP)
+    hot_groups = max(1, int(excess[excess > _COMMON].sum()) // _GROUP)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 8 << 20):
@@ -136,7 +138,7 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             if not tokens:
                 continue
             token, doc, size = map(np.concatenate, (tokens, docs, sizes))
-            hot = excess[_bucket(token)] > _GROUP // 4
+            hot = excess[_bucket(token)] > _COMMON
             group = np.where(hot, groups + (mixed(doc.astype(np.uint64)) % np.uint64(hot_groups)).astype(np.int64), (mixed(token) % np.uint64(groups)).astype(np.int64))
             order = np.argsort(group, kind="stable")
             ends = np.flatnonzero(np.diff(group[order], append=-1)) + 1

@@ -120,3 +120,4 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str, limit: int = 4 <
             end = max(at + 1, int(np.searchsorted(total, total[at] + limit, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    give_back_memory()
