@@ -30,8 +30,6 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -40,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.dedup import latest_per_key
+from strata.operators.matching import match_keys
 from strata.operators.sinks import read_layer, write_partitioned
 from strata.session import scratch_dir
 
@@ -227,13 +226,11 @@ def replace_rows(spark: SparkSession, gone: DataFrame, rows: DataFrame, path: st
     if stored is None:
         return _first_load(spark, rows, path, pcols, number)
     rows = align_to(rows, stored.schema)
-    leaving = gone.select(*[F.col(k).alias(f"__gone_{k}") for k in keys])
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__gone_{k}")) for k in keys])
-    touched = stored.join(leaving, same, "left_semi").select(*pcols).unionByName(rows.select(*pcols)).distinct()
+    touched = match_keys(stored, gone, keys).select(*pcols).unionByName(rows.select(*pcols)).distinct()
     touched = [tuple(r) for r in touched.collect()]
     if not touched:
         return MergeResult(spark, path, first_load=False, _table=stored)
-    kept = stored.where(in_partitions(pcols, touched)).join(leaving, same, "left_anti")
+    kept = match_keys(stored.where(in_partitions(pcols, touched)), gone, keys, "left_anti")
     return _store(spark, path, kept.unionByName(rows, allowMissingColumns=True), pcols, touched, number)
 
 

@@ -2,7 +2,8 @@
 
 A build recomputes a table in full. It never reads its own folder, so a full
 rewrite (static overwrite) is safe, and orders or customer groups that vanish from
-silver vanish here. A refresh of the orders recomputes only those whose lines changed.
+silver vanish here. A refresh recomputes only the
+orders or customer groups whose lines changed.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators import customers, quality
 from strata.operators.dedup import dedup_orders
 from strata.operators.digests import bag_digests, differing_keys
+from strata.operators.matching import match_keys
 from strata.operators.sinks import read_layer, write_partitioned
 from strata.operators.upsert import read_existing, replace_rows
 from strata.plans.silver import SilverChange
@@ -106,8 +108,7 @@ def refresh_sales(
     changed = spark.read.parquet(stage)
     silver = read_existing(spark, silver_path)
     silver = change.after if silver is None else silver
-    lines = silver.join(changed.withColumnRenamed("order_id", "changed_id"), F.col("order_id").eqNullSafe(F.col("changed_id")), "left_semi")
-    rows = sales_rows(lines, silver_path, run_ts)
+    rows = sales_rows(match_keys(silver, changed, ["order_id"]), silver_path, run_ts)
     table = replace_rows(spark, changed, rows, sales_path, ["order_id"], DATE_PARTITIONS).table.select(*ORDER_COLUMNS)
     if report_path is not None:
         quality.gold_report(table, "gold_sales").write.mode("overwrite").parquet(report_path)
@@ -134,6 +135,35 @@ def store_customers(spark: SparkSession, rows: DataFrame, customers_path: str) -
     return staged
 
 
+def refresh_customers(
+    spark: SparkSession, change: SilverChange, silver_path: str, customers_path: str, run_ts: dt.datetime, as_of=DEFAULT_AS_OF
+) -> tuple[DataFrame, DataFrame]:
+    """Recount the customer groups whose silver lines a refresh changed; return all groups and the changed ones.
+
+    A group is changed if the order ids and dates of its lines differ, repeats counted. The table must have been
+    built with the same ``as_of``. Groups without lines go, and all others keep their rows, but for
+    those without a segment: their folder can't tell an empty segment from a missing one, so they are counted anew.
+    """
+    digests = [bag_digests(customers.with_split_names(x), CUSTOMER_GROUP, ["order_id", "order_date"]) for x in (change.before, change.after)]
+    stage = scratch_dir(spark, "changed-customers")
+    differing_keys(*digests, CUSTOMER_GROUP).select(*CUSTOMER_GROUP).write.parquet(f"{stage}/groups")
+    changed = spark.read.parquet(f"{stage}/groups")
+
+    silver = read_existing(spark, silver_path)
+    lines = customers.with_split_names(change.after if silver is None else silver)
+    without_segment = F.coalesce("segment", F.lit("")) == ""
+    wanted = match_keys(lines.where(~without_segment), changed, CUSTOMER_GROUP).unionByName(lines.where(without_segment))
+    customer_rows(wanted, silver_path, run_ts, as_of).write.parquet(f"{stage}/rows")
+    rows = spark.read.parquet(f"{stage}/rows")
+
+    stored = read_existing(spark, customers_path)
+    gone = changed if stored is None else changed.unionByName(stored.where("segment IS NULL").select(*CUSTOMER_GROUP))
+    as_stored = rows.withColumn("segment", F.when(~without_segment, F.col("segment")))
+    table = replace_rows(spark, gone, as_stored, customers_path, CUSTOMER_GROUP, ["segment"]).table
+    every = table.where("segment IS NOT NULL").select(*rows.columns).unionByName(rows.where(without_segment))
+    return every, changed
+
+
 def build(
     spark: SparkSession,
     silver_path: str,
