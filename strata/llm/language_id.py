@@ -142,7 +142,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
             languages, probabilities, fits = [], [], []
             for text in batch.column(text_name).to_pylist():
                 words = _LETTERS((text or "").lower()) if model.languages else []
-                if not words:
+                if not any(c.isalpha() for word in words for c in word):  # such as "²", which is no letter
                     languages.append(UNKNOWN)
                     probabilities.append(0.0)
                     fits.append(False)
