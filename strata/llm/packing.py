@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from strata.llm.staging import staged
-from strata.llm.tokens import WordTokenizer, tokenizer_json, with_end
+from strata.llm.tokens import tokenizer_json, with_end, worker_tokenizer
 from strata.llm.words import small_batches
 
 #: How fast a length loses weight as it is covered.
@@ -130,7 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, room: int
     arrow = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, seen = WordTokenizer(tokenizer_json), TaskContext.get().partitionId(), np.zeros(room + 1, np.int64)
+        tokenizer, part, seen = worker_tokenizer(tokenizer_json), TaskContext.get().partitionId(), np.zeros(room + 1, np.int64)
         for batch in small_batches(batches, "text", 1 << 20):
             ids, ends = with_end(*tokenizer.encode(batch.column("text").to_pylist()), end_id)
             sizes = np.diff(ends, prepend=0)

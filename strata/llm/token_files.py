@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from strata.llm import range_coder
-from strata.llm.tokens import WordTokenizer, tokenizer_json, with_end
+from strata.llm.tokens import tokenizer_json, with_end, worker_tokenizer
 from strata.llm.words import small_batches
 from strata.session import scratch_dir
 
@@ -48,7 +48,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     arrow = to_arrow_schema(schema)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard, first = WordTokenizer(tokenizer_json), TaskContext.get().partitionId(), 0
+        tokenizer, shard, first = worker_tokenizer(tokenizer_json), TaskContext.get().partitionId(), 0
         keys, sizes, ids = [], [], []
 
         def block() -> pa.RecordBatch:

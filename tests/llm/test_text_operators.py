@@ -24,7 +24,7 @@ def test_tokens_equal_the_librarys():
     odd += ["one<|endoftext|>two <|endoftext|>\n<|startoftext|><|endoftext|", "a \x00|\x00 b<|endoftext|>\x00"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         tokenizer = Tokenizer.from_str(tokenizer_json(name))
-        ids, ends = WordTokenizer(tokenizer_json(name), memory=3).encode(odd)
+        ids, ends = WordTokenizer(tokenizer_json(name), memory_bits=1).encode(odd)
         found = [x.tolist() for x in np.split(ids, ends[:-1])]
         assert found == [tokenizer.encode(x or "", add_special_tokens=False).ids for x in odd]
 
