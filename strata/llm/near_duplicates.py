@@ -8,8 +8,11 @@ shingles, as far as the estimated cost of their candidates falls.
 
 Sets are known by a fingerprint, so equal sets are one node however many
 documents hold them. In a group of near copies all pairs would meet, so each
-document is first compared with the nearest of a few hubs; only pairs that this
-leaves in different components are joined in full. Parities of the shingles'
+document is first compared with the nearest of a few hubs, in the first round
+with those that have the fewest shingles of their own; only pairs that this
+leaves in different components are joined in full. Where a shared shingle stands
+in both prefixes bounds what the sets can share at all, so documents with many
+shingles of their own meet few others. Parities of the shingles'
 hash buckets tell most candidates apart that differ too much; the rest are
 compared exactly, on their texts.
 """
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,14 +39,16 @@ WIDTH, PERCENT = 5, 75
 #: Shingles that a prefix may have to share, and the cost of comparing a candidate against that of finding it.
 MOST_SHARED, COMPARISON = 8, 20
 #: Hubs of a group of similar sets, and rounds in which documents are compared with hubs only.
-HUBS, HUB_ROUNDS = 16, 3
+HUBS, HUB_ROUNDS = 16, 2
 #: Shingle frequencies are counted in this many hash buckets.
 _BUCKET_BITS = 15
 #: Prefix shingles that one task groups at a time.
 _GROUP = 500_000
 #: Shingles in a hash bucket from which on they count as very common.
 _COMMON = 500_000
-_POSTINGS = "token long, doc long, size long, shared long"
+_POSTINGS = "token long, doc long, size long, place long, shared long"
+#: Bits of a number that hold the shingles to share, and those that hold a place in a prefix; the size of the set is above them.
+_SHARED_BITS, _PLACE_BITS = 4, 28
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
@@ -119,6 +124,8 @@ def choose_prefix(shingles: np.ndarray, common: np.ndarray) -> tuple[np.ndarray,
 def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     """Prefix shingles that more than one set holds, with the sets that hold them.
 
+    ``before`` counts such shingles of the set up to this one, ``after`` all its shingles behind this one.
+
     Postings travel packed by group of shingles. A group is bounded: very common shingles are dealt
     by document instead, and not looked at again here.
     """
@@ -134,7 +141,7 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
                     prefix, shared = choose_prefix(shingles, excess[_bucket(shingles)])
                     tokens.append(prefix)
                     docs.append(np.full(len(prefix), _set_print(shingles)))
-                    sizes.append(np.full(len(prefix), len(shingles) * 16 + shared))
+                    sizes.append((len(shingles) << _PLACE_BITS | np.arange(len(prefix))) << _SHARED_BITS | shared)
             if not tokens:
                 continue
             token, doc, size = map(np.concatenate, (tokens, docs, sizes))
@@ -158,14 +165,23 @@ def _postings(docs: DataFrame, counts: np.ndarray) -> DataFrame:
             same = np.concatenate([[False], token[1:] == token[:-1], [False]])
             again = same[1:] | same[:-1]
             token, doc, size = token[again], doc[again], size[again]
-        return pa.table({"token": token.astype(np.int64), "doc": doc, "size": size // 16, "shared": size % 16})
+        shared, place = size & ((1 << _SHARED_BITS) - 1), size >> _SHARED_BITS & ((1 << _PLACE_BITS) - 1)
+        return pa.table({"token": token.astype(np.int64), "doc": doc, "size": size >> (_SHARED_BITS + _PLACE_BITS), "place": place, "shared": shared})
 
     packed = docs.select("text").mapInArrow(pack, "group long, token binary, doc binary, size binary")
-    return staged(packed.groupBy("group").applyInArrow(repeated, _POSTINGS), "prefix-shingles")
+    found = packed.groupBy("group").applyInArrow(repeated, _POSTINGS)
+    before = F.row_number().over(Window.partitionBy("doc").orderBy("place")).cast("long")
+    return staged(found.select("token", "doc", "size", "shared", before.alias("before"), (F.col("size") - F.col("place") - 1).alias("after")), "prefix-shingles")
+
+
+def _enough(overlap: Column, a: str, b: str) -> Column:
+    """Whether sets of the sizes ``a`` and ``b`` with this many common shingles are similar enough."""
+    return overlap * (100 + PERCENT) >= (F.col(a) + F.col(b)) * PERCENT
 
 
-def _sizes_fit(a: str, b: str) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
+def _may_link(other: str) -> Column:
+    """Whether two sets can be similar enough by where a common shingle stands in both."""
+    return _enough(F.least("before", f"{other}_before") + F.least("after", f"{other}_after"), "size", f"{other}_size")
 
 
 def _near_enough(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,12 +208,15 @@ def _hub_candidates(postings: DataFrame, roots: DataFrame | None, sets: DataFram
     """For each set the nearest of the hubs that it shares prefix shingles with, outside of its component.
 
     Each shingle has one hub, a set that holds it; similar sets have few hubs together, others in each round.
+    The first hubs are the sets with the smallest share of shingles that no other set has: most copies are near those.
     """
     rows = _with_roots(postings, roots)
     order = F.xxhash64("doc", F.pmod("token", F.lit(HUBS)), F.lit(number))
-    hub = F.min(F.struct(order.alias("order"), F.col("doc").alias("hub"), F.col("size").alias("hub_size"), F.col("root").alias("hub_root"))).alias("hub")
-    hubs = rows.groupBy("token").agg(hub).select("token", "hub.hub", "hub.hub_size", "hub.hub_root")
-    met = rows.join(hubs, "token").where((F.col("root") != F.col("hub_root")) & _sizes_fit("size", "hub_size"))
+    own = F.lit(1.0) - (F.col("before") + F.col("after")) / F.col("size") if number == 0 else F.lit(0.0)
+    columns = [F.col(c).alias(f"hub_{c}") for c in ("size", "before", "after", "root")]
+    hub = F.min(F.struct(own.alias("own"), order.alias("order"), F.col("doc").alias("hub"), *columns)).alias("hub")
+    hubs = rows.groupBy("token").agg(hub).select("token", "hub.*").drop("own", "order")
+    met = rows.join(hubs, "token").where((F.col("root") != F.col("hub_root")) & _may_link("hub"))
     near = _near_enough(met.select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct(), sets)
     return near.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b")
 
@@ -207,10 +226,13 @@ def _other_candidates(postings: DataFrame, roots: DataFrame, sets: DataFrame) ->
     rows = _with_roots(postings, roots)
     mixed_tokens = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
     rows = staged(rows.join(mixed_tokens, "token"), "open-shingles")
-    other = rows.select("token", *[F.col(c).alias(f"other_{c}") for c in ("doc", "size", "shared", "root")])
-    pairs = rows.join(other, "token").where((F.col("doc") < F.col("other_doc")) & (F.col("root") != F.col("other_root")) & _sizes_fit("size", "other_size"))
-    met = pairs.groupBy("doc", "other_doc").agg(F.count(F.lit(1)).alias("met"), F.min(F.least("shared", "other_shared")).alias("needed"))
-    return _near_enough(met.where("met >= needed").select(F.col("doc").alias("a"), F.col("other_doc").alias("b")), sets).select("a", "b")
+    other = rows.select("token", *[F.col(c).alias(f"other_{c}") for c in ("doc", "size", "shared", "before", "after", "root")])
+    pairs = rows.join(other, "token").where((F.col("doc") < F.col("other_doc")) & (F.col("root") != F.col("other_root")) & _may_link("other"))
+    met = pairs.groupBy("doc", "other_doc", "size", "other_size").agg(
+        F.count(F.lit(1)).alias("met"), F.min(F.least("shared", "other_shared")).alias("needed"), F.min(F.least("after", "other_after")).alias("left")
+    )
+    possible = met.where((F.col("met") >= F.col("needed")) & _enough(F.col("met") + F.col("left"), "size", "other_size"))
+    return _near_enough(possible.select(F.col("doc").alias("a"), F.col("other_doc").alias("b")), sets).select("a", "b")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
