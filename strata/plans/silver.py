@@ -88,9 +88,9 @@ def refresh(
     report = quality.silver_report(rows)
     if report_path is not None:
         report.write.mode("overwrite").parquet(report_path)
-    # Bronze holds one row per row_id, so the batch needs no ranking of its own.
+    # Bronze holds one row per row_id, so the batch needs no ranking of its own, and has the partitions of silver.
     merge = upsert(
-        spark, rows, silver_path, key="row_id", version=version(), partition_cols=DATE_PARTITIONS, batch_unique=True
+        spark, rows, silver_path, key="row_id", version=version(), partition_cols=DATE_PARTITIONS, batch_unique=True, batch_grouped=True
     )
     return SilverLoad(rows=rows, report=report, merge=merge)
 
@@ -155,7 +155,7 @@ def refresh_changed(
     before.write.parquet(kept)
     before = spark.read.schema(before.schema).parquet(kept)
     counts = quality.SilverObservation()
-    write_partitioned(rows, silver_path, DATE_PARTITIONS, overwrite="dynamic", counted=counts.watch)
+    write_partitioned(rows, silver_path, DATE_PARTITIONS, overwrite="dynamic", counted=counts.watch, grouped=True)
     remove_partitions(spark, silver_path, rows.schema, DATE_PARTITIONS, emptied)
     report = counts.report(spark)
     if report_path is not None:
