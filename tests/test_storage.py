@@ -16,7 +16,7 @@ from strata.operators.upsert import upsert
 from strata.plans import bronze
 from strata.queries import history as history_jobs
 from strata.queries import layers, storage, streams
-from strata.schema import DATA_COLUMNS, DATE_PARTITIONS, LAYER_COLUMNS
+from strata.schema import CUSTOMER_COUNTS, CUSTOMER_GROUP, DATA_COLUMNS, DATE_PARTITIONS, LAYER_COLUMNS
 from strata.sources import records as rec
 from strata.sources.tables import Deliveries
 
@@ -206,8 +206,6 @@ def test_streaming_load_with_restart(spark, data, workdir):
 def test_streaming_jobs(spark, data):
     got = streams.stream_gold_customers(spark, data).collect()
     want = brute.customer_counts(brute.silver(data), dt.date(2018, 12, 30))
-    from strata.schema import CUSTOMER_COUNTS, CUSTOMER_GROUP
-
     assert {tuple(r[c] for c in CUSTOMER_GROUP): tuple(r[c] for c in CUSTOMER_COUNTS) for r in got} == want
     orders = {r["customer_id"]: (r["orders"], r["last_delivered"]) for r in streams.stream_customer_orders(spark, data).collect()}
     recs = brute.records(data)
@@ -267,3 +265,11 @@ def test_late_arrivals(spark, data):
         assert r["late_records"] == sum(1 for d in delays if d > 3)
         assert r["undated"] == sum(1 for x in mine if x["order_date"] is None)
         assert r["max_delay_days"] == (max(delays) if delays else None)
+
+
+def test_streams_read_tables_stored_as_folders(spark, data, workdir):
+    for name in ("deliveries", "order_lines", "feed_lines"):
+        spark.read.parquet(f"{data}/{name}.parquet").repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    found = streams.stream_bronze_ingest(spark, workdir)
+    assert bag(found.collect(), found.columns) == bag(list(brute.bronze(data).values()), found.columns)
+    assert {r["customer_id"] for r in streams.stream_customer_orders(spark, workdir).collect()} == {r["customer_id"] for r in brute.records(data)}
