@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import column_order, keep_first
+from strata.operators.repeats import mark_repeated
 from strata.schema import DATA_COLUMNS, DATE_PARTITIONS
 
 _ORDER = ["execution_datetime", "delivery_id"]
@@ -35,7 +36,11 @@ def file_versions(records: DataFrame) -> DataFrame:
     columns, NULL for the first), ``next_at`` (delivery time of the next
     version) and ``prev_file`` / ``next_file``.
     """
-    per_file = keep_first(records, ["row_id", "delivery_id"], column_order(records, exclude=["row_id", "delivery_id"]))
+    keys = ["row_id", "delivery_id"]
+    # Few rows repeat within their file: only those are ranked, which shuffles all their columns.
+    marked = mark_repeated(records, keys, "__repeated")
+    first = keep_first(marked.where("__repeated").drop("__repeated"), keys, column_order(records, exclude=keys))
+    per_file = marked.where("NOT __repeated").drop("__repeated").unionByName(first)
     w = Window.partitionBy("row_id").orderBy(*_ORDER)
     state = F.struct(*[F.col(c) for c in DATA_COLUMNS + DATE_PARTITIONS])
     return per_file.withColumns(
@@ -87,16 +92,18 @@ def change_counts(versions: DataFrame, deliveries: DataFrame) -> DataFrame:
     return out.select("delivery_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "updated", "unchanged")])
 
 
-def live_at(versions: DataFrame, cutoffs: Sequence, label: str = "cutoff") -> DataFrame:
+def live_at(versions: DataFrame, cutoffs: Sequence, label: str = "cutoff", repeat: bool = True) -> DataFrame:
     """The versions live at each cut-off time: delivered before it, successor not.
 
     ``cutoffs`` is a short list of timestamps (a parameter, not data). Each
     version row is repeated once per cut-off at which it is live, inside one
-    projection (no join).
+    projection (no join). Without ``repeat`` it stays one row, and ``label`` is the array of those times.
     """
     times = F.array(*[F.lit(t).cast("timestamp") for t in cutoffs])
     live = F.filter(
         times,
         lambda t: (F.col("execution_datetime") < t) & (F.col("next_at").isNull() | (F.col("next_at") >= t)),
     )
-    return versions.withColumn(label, F.explode(live))
+    if repeat:
+        return versions.withColumn(label, F.explode(live))
+    return versions.withColumn(label, live).where(F.size(label) > 0)

@@ -71,10 +71,12 @@ def customer_counts_point_in_time(spark: SparkSession, data_dir: str, year: int
     ends = month_ends(year)
     # As text: Spark reads it in the session's time zone, not in this process's.
     cutoffs = [f"{d + dt.timedelta(days=1)} 00:00:00" for d in ends]
-    live = history.live_at(versions, cutoffs, "cutoff").withColumn(
-        "as_of", F.date_sub(F.col("cutoff").cast("date"), 1)
-    )
-    silver = silver_rows(live.select(*LAYER_COLUMNS, "as_of"), DEFAULT_RUN_TS)
+    live = history.live_at(versions, cutoffs, "cutoffs", repeat=False)
+    silver = silver_rows(live.select(*LAYER_COLUMNS, "cutoffs"), DEFAULT_RUN_TS)
+    # An order's lines meet before they are repeated for each month end, so a line moves once and not twelve times.
+    lines = silver.select("customer_id", "customer_name", "segment", "country", "order_id", "order_date", "cutoffs")
+    lines = lines.repartition("customer_id", "order_id").withColumn("cutoff", F.explode("cutoffs"))
+    silver = lines.withColumn("as_of", F.date_sub(F.col("cutoff").cast("date"), 1))
     counts = customers.order_counts(silver, as_of="as_of", extra_keys=["as_of"])
     return counts.select("as_of", *CUSTOMER_GROUP, *CUSTOMER_COUNTS)
 

@@ -273,3 +273,15 @@ def test_streams_read_tables_stored_as_folders(spark, data, workdir):
     found = streams.stream_bronze_ingest(spark, workdir)
     assert bag(found.collect(), found.columns) == bag(list(brute.bronze(data).values()), found.columns)
     assert {r["customer_id"] for r in streams.stream_customer_orders(spark, workdir).collect()} == {r["customer_id"] for r in brute.records(data)}
+
+
+def test_counts_at_month_ends_move_each_line_once(spark, data):
+    found = history_jobs.customer_counts_point_in_time(spark, data)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(") < plan.index("RepartitionByExpression")  # the upper step comes first in the text
+    got = {tuple(r[c] for c in ("as_of", *CUSTOMER_GROUP)): tuple(r[c] for c in CUSTOMER_COUNTS) for r in found.collect()}
+    want = {}
+    for end in history_jobs.month_ends(2018):
+        known = [r for r in brute.records(data) if r["execution_datetime"].date() <= end]
+        want |= {(end, *k): v for k, v in brute.customer_counts(brute.silver_of(brute.bronze_of(known)), end).items()}
+    assert got == want
