@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from strata.llm.staging import free_name
-from strata.llm.words import small_batches
+from strata.llm.words import forget_kept, small_batches
 
 UNKNOWN = "und"
 LONGEST = 4
@@ -135,6 +135,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
     arrow = to_arrow_schema(schema)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         scores = _Scores(model)
         for batch in small_batches(batches, text_name, 1 << 20):
             if len(scores) > MEMORY:

@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import AddedToken, Tokenizer
 
-from strata.llm.words import slices
+from strata.llm.words import KEPT, slices
 
 _WHITE, _MARKS, _LETTERS = (np.isin(np.arange(256), list(x.encode())) for x in (" \t\n\v\f\r", string.punctuation, string.ascii_letters + string.digits))
 #: The rest of Unicode's White_Space characters, as UTF-8 bytes read as a number, by how many bytes they have.
@@ -171,6 +171,9 @@ def worker_tokenizer(tokenizer_json: str) -> WordTokenizer:
     return WordTokenizer(tokenizer_json)
 
 
+KEPT.append(worker_tokenizer.cache_clear)
+
+
 def with_end(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to every text of ``WordTokenizer.encode``'s result."""
     return np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import ctypes
 import gc
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -101,6 +101,16 @@ def window_prints(prints: np.ndarray, width: int) -> np.ndarray:
     return slices(prints, np.arange(max(n, 0)), np.arange(max(n, 0)) + width)
 
 
+#: Functions that clear what a process keeps for later tasks of the same kind.
+KEPT: list[Callable[[], None]] = []
+
+
+def forget_kept() -> None:
+    """Make room for a task of another kind: Spark's Python workers live for many tasks."""
+    for clear in KEPT:
+        clear()
+
+
 def give_back_memory() -> None:
     """Return to the system what earlier tasks in this process have freed: Spark's Python workers live for many tasks."""
     gc.collect()
