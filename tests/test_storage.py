@@ -285,3 +285,11 @@ def test_counts_at_month_ends_move_each_line_once(spark, data):
         known = [r for r in brute.records(data) if r["execution_datetime"].date() <= end]
         want |= {(end, *k): v for k, v in brute.customer_counts(brute.silver_of(brute.bronze_of(known)), end).items()}
     assert got == want
+
+
+def test_gold_follows_a_stream_of_tables_stored_as_folders(spark, data, workdir):
+    for name in ("deliveries", "order_lines", "feed_lines"):
+        spark.read.parquet(f"{data}/{name}.parquet").write.parquet(f"{workdir}/{name}.parquet")
+    got = streams.stream_gold_customers(spark, workdir).collect()
+    want = brute.customer_counts(brute.silver(data), dt.date(2018, 12, 30))
+    assert {tuple(r[c] for c in CUSTOMER_GROUP): tuple(r[c] for c in CUSTOMER_COUNTS) for r in got} == want
