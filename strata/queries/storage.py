@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import profile as prof
+from strata.operators.regroup import partition_sizes
 from strata.operators.sinks import (
     export_csv,
     partition_counts,
@@ -175,7 +176,7 @@ def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze.ingest(spark, tables, path)
     rows = read_layer(spark, path).where(F.col("order_year") == 2018)
     changed = rows.withColumn("ship_mode", F.upper("ship_mode")).checkpoint()
-    write_partitioned(changed, path, DATE_PARTITIONS, overwrite="dynamic")
+    write_partitioned(changed, path, DATE_PARTITIONS, overwrite="dynamic", sizes=partition_sizes(changed, DATE_PARTITIONS))
     return read_layer(spark, path).select("row_id", "ship_mode", *DATE_PARTITIONS)
 
 
