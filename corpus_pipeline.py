@@ -17,7 +17,7 @@ from strata.llm.language_id import UNKNOWN, learn_languages, predict_languages
 from strata.llm.mixing import mix_sources
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.packing import pack_documents
-from strata.llm.staging import drop_rows, free_name, numbered, staged
+from strata.llm.staging import drop_rows, free_name, staged
 from strata.llm.tokens import tokenizer_json
 
 #: Documents whose language is less certain than this are rejected.
@@ -57,10 +57,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources hold their target shares of all words."""
-    row, copy = free_name(docs, "row_number"), free_name(docs, "copy")
-    rows = numbered(docs, "mix-rows", row)
-    taken = mix_sources(rows, key=row, hashed=("doc_id", "text")).where("copies > 0").select(row, F.sequence(F.lit(1), "copies").alias(copy))
-    return rows.join(taken, row).withColumn(copy, F.explode(copy)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = mix_sources(docs, hashed=("doc_id", "text"), carry=True).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

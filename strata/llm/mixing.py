@@ -50,17 +50,19 @@ def _cut(sizes: DataFrame, by: str) -> DataFrame:
     return over.groupBy("source").agg(first).select("source", "cut.*")
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, key: str = "doc_id", source: str = "source", text: str = "text", hashed: Sequence[str] | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, key: str = "doc_id", source: str = "source", text: str = "text", hashed: Sequence[str] | None = None, carry: bool = False) -> DataFrame:
     """How often the mix takes each document, so that sources hold their targets of all words.
 
     Returns the key, ``size`` (words), ``source_size``, ``target`` and ``taken`` (words taken, repeats
     counted) and ``copies`` (0 to ``most``). Documents are taken whole, so a source can miss its
     target by up to half of the document at its threshold. A null text has no words; null is a source
     of its own. Documents are told apart by the columns ``hashed``, by default key and text; rows that
-    are equal in them share their fate.
+    are equal in them share their fate. With ``carry`` each row of ``docs`` comes along whole, as the
+    struct ``doc``: thresholds are sent to the documents, so no text is shuffled.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(f"[^{SPACES}]+")), F.lit(0)).cast("long")
-    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(*(hashed or (key, text))).alias("hash"))
+    columns = [F.col(key).alias("key"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(*(hashed or (key, text))).alias("hash")]
+    rows = docs.select(*columns)
     rows = staged(rows.withColumn("bucket", F.shiftright("hash", _FINE_BITS)), "mix-sizes")
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -75,10 +77,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     boundary = with_source(rows, coarse.withColumnRenamed("bucket", "cut_bucket")).where("bucket = cut_bucket")
     fine = _cut(boundary, "hash").select("source", F.col("hash").alias("cut"), (F.col("left") * 2 >= F.col("words")).alias("with_cut"))
     # A source whose budget never runs out takes all of its documents once more; budgets are below the source's size, so it has none.
-    chosen = with_source(with_source(rows, sources), staged(fine, "mix-cuts"), "left")
+    whole_rows = docs.select(*columns, F.struct("*").alias("doc")) if carry else rows
+    chosen = with_source(with_source(whole_rows, sources), staged(fine, "mix-cuts"), "left")
     extra = F.when((F.col("hash") < F.col("cut")) | ((F.col("hash") == F.col("cut")) & F.col("with_cut")), 1).otherwise(0)
     copies = F.least(F.col("whole") + extra, F.lit(most)).cast("int")
-    return chosen.select(F.col("key").alias(key), "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
+    return chosen.select(F.col("key").alias(key), "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"), *(["doc"] if carry else []))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
