@@ -10,7 +10,8 @@ Sets are known by a fingerprint, so equal sets are one node however many
 documents hold them. In a group of near copies all pairs would meet, so each
 document is first compared with the nearest of a few hubs, in the first round
 with those that have the fewest shingles of their own; only pairs that this
-leaves in different components are joined in full. Where a shared shingle stands
+leaves in different components are joined in full, by the few shingles that can be
+the first ones they share. Where a shared shingle stands
 in both prefixes bounds what the sets can share at all, so documents with many
 shingles of their own meet few others. Parities of the shingles'
 hash buckets tell most candidates apart that differ too much; the rest are
@@ -221,18 +222,49 @@ def _hub_candidates(postings: DataFrame, roots: DataFrame | None, sets: DataFram
     return near.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b")
 
 
+def _open_shingles(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    """Prefix shingles that sets in different components hold: only these can link sets that are not linked yet.
+
+    They are ordered anew, by the number of sets that hold them: ``rest`` counts those of the set behind this one.
+    ``unseen`` counts all shingles of the set behind its prefix.
+    """
+    rows = _with_roots(postings, roots)
+    tokens = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("held"))
+    rest = F.row_number().over(Window.partitionBy("doc").orderBy(F.desc("held"), F.desc("token"))) - 1
+    unseen = F.ceil(F.col("size") * PERCENT / 100) - F.col("shared")
+    rows = rows.join(tokens.where("low != high").select("token", "held"), "token")
+    return staged(rows.select(*postings.columns, "root", rest.alias("rest"), unseen.alias("unseen")), "open-shingles")
+
+
+def _open_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of sets in different components, by the open shingles that can be the first ones they have in common.
+
+    Sets that are similar enough share many open shingles, so the first of these has as many behind it in both sets. What both
+    have in common besides is at most what the one whose prefix ends first has behind it.
+    """
+    other = rows.select("token", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "token"])
+    most = F.least("rest", "other_rest") + 1 + F.greatest("unseen", "other_unseen")
+    may_link = _may_link("other") & _enough(most, "size", "other_size")
+    return rows.join(other, "token").where((F.col("doc") < F.col("other_doc")) & (F.col("root") != F.col("other_root")) & may_link)
+
+
 def _other_candidates(postings: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of sets in different components that share as many prefix shingles as both prefixes ask for."""
-    rows = _with_roots(postings, roots)
-    mixed_tokens = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
-    rows = staged(rows.join(mixed_tokens, "token"), "open-shingles")
-    other = rows.select("token", *[F.col(c).alias(f"other_{c}") for c in ("doc", "size", "shared", "before", "after", "root")])
-    pairs = rows.join(other, "token").where((F.col("doc") < F.col("other_doc")) & (F.col("root") != F.col("other_root")) & _may_link("other"))
-    met = pairs.groupBy("doc", "other_doc", "size", "other_size").agg(
-        F.count(F.lit(1)).alias("met"), F.min(F.least("shared", "other_shared")).alias("needed"), F.min(F.least("after", "other_after")).alias("left")
+    rows = _open_shingles(postings, roots)
+    pairs = _open_pairs(rows).select(F.col("doc").alias("a"), F.col("other_doc").alias("b")).distinct()
+    # In the order of the prefix, so that the last common shingle tells how many more there can be.
+    tokens = F.sort_array(F.collect_list(F.struct(-F.col("after"), "token")))
+    held = rows.groupBy("doc").agg(*[F.first(c).alias(c) for c in ("size", "shared", "unseen")], tokens.alias("found")).select(
+        "doc", "size", "shared", "unseen", F.col("found.token").alias("tokens"), F.transform("found", lambda x: -x["col1"].cast("int")).alias("afters")
     )
-    possible = met.where((F.col("met") >= F.col("needed")) & _enough(F.col("met") + F.col("left"), "size", "other_size"))
-    return _near_enough(possible.select(F.col("doc").alias("a"), F.col("other_doc").alias("b")), sets).select("a", "b")
+    for side in ("a", "b"):
+        pairs = pairs.join(held.select(F.col("doc").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in held.columns if c != "doc"]), side)
+    pairs = pairs.withColumn("common", F.array_intersect("tokens_a", "tokens_b"))
+    met, last = F.size("common"), F.element_at("common", -1)
+    after = [F.get(f"afters_{side}", F.array_position(f"tokens_{side}", last).cast("int") - 1) for side in ("a", "b")]
+    left = F.least(*after, F.greatest("unseen_a", "unseen_b"))
+    possible = (met >= F.least("shared_a", "shared_b")) & _enough(met + left, "size_a", "size_b")
+    return _near_enough(pairs.where(possible).select("a", "b"), sets).select("a", "b")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
